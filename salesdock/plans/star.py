@@ -162,13 +162,14 @@ class StarInputs:
     rows: dict[str, int]
 
 
-def fact_sales(inp: StarInputs) -> DataFrame:
+def fact_sales(inp: StarInputs, first_key: int = 1) -> DataFrame:
     """One fact row per order line with Quantity > 0 and TotalPrice >= 0 whose order,
     customer and product exist, keyed into every dimension.
 
     UnitPrice = TotalPrice / Quantity rounded half-up to cents; SalesAmount =
     TotalPrice; SourceID = the lowest SourceID of type CSV (no such source, no rows);
-    FactSalesKey numbers rows in OrderDetailID order. Order status is ignored.
+    FactSalesKey numbers rows from `first_key` in OrderDetailID order. Order status
+    is ignored.
 
     Plan: customers are resolved to (CustomerKey, LocationKey) once, then attached to
     the orders, so the walk-in customer's skew touches the order table only; lines
@@ -252,7 +253,7 @@ def fact_sales(inp: StarInputs) -> DataFrame:
         F.col("TotalPrice").cast("decimal(18,2)").alias("SalesAmount"),
         F.lit(1).alias("TransactionCount"),
     )
-    numbered = assign_surrogate_keys(fact, "FactSalesKey", ["OrderDetailID"])
+    numbered = assign_surrogate_keys(fact, "FactSalesKey", ["OrderDetailID"], start=first_key)
     return numbered.select([f.name for f in WAREHOUSE_SCHEMAS["DW_FactSales"].fields])
 
 

@@ -34,6 +34,10 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+# A table version appended to an earlier one lists its folders on separate lines.
+PATH_SEPARATOR = "\n"
+
+
 class MissingTableError(LookupError):
     """A table the job needs has never been published."""
 
@@ -46,6 +50,16 @@ class PublishedTable:
     run_id: str
 
 
+def read_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table version: one folder, or several (an appended version) unioned by name."""
+    folders = path.split(PATH_SEPARATOR)
+    frames = [spark.read.parquet(f) for f in folders]
+    table = frames[0]
+    for more in frames[1:]:
+        table = table.unionByName(more)
+    return table
+
+
 def _new_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
@@ -95,7 +109,7 @@ class TableStore:
         entry = self.current().get(name)
         if entry is None:
             raise MissingTableError(f"table {name} has not been published in {self.root}")
-        return self.spark.read.parquet(entry.path)
+        return read_folders(self.spark, entry.path)
 
     def table(self, name: str) -> DataFrame:
         """The latest published version of table `name`."""
@@ -107,6 +121,17 @@ class TableStore:
             raise MissingTableError(f"table {name} has not been published in {self.root}")
         return entry.rows
 
+    def fork(self, root: str) -> TableStore:
+        """A new store at `root` whose current tables are this store's current tables.
+
+        Table versions are immutable folders, so the fork only writes a manifest; what
+        is later published in either store is invisible to the other.
+        """
+        other = TableStore(self.spark, root)
+        entries = [(t.name, t.path, t.rows) for t in self.current().values()]
+        other._publish(f"fork-{_new_id()}", entries)
+        return other
+
     def _publish(self, run_id: str, entries: list[tuple[str, str, int]]) -> None:
         if not entries:
             return
@@ -156,11 +181,25 @@ class Run:
         self.written[name] = (path, rows)
         return rows
 
+    def append(self, name: str, df: DataFrame, **layout) -> int:
+        """Write `df` as new rows of the current version of table `name`.
+
+        The new version is the current folders plus one new folder; nothing already
+        written is copied or changed. Returns the row count of the new version.
+        """
+        current = self.store.current().get(name)
+        if current is None:
+            return self.write(name, df, **layout)
+        added = self.write(name, df, **layout)
+        path, _ = self.written[name]
+        self.written[name] = (current.path + PATH_SEPARATOR + path, current.rows + added)
+        return current.rows + added
+
     def table(self, name: str) -> DataFrame:
         """A table written by this run (published or not)."""
         if name not in self.written:
             raise MissingTableError(f"table {name} was not written by run {self.run_id}")
-        return self.store.spark.read.parquet(self.written[name][0])
+        return read_folders(self.store.spark, self.written[name][0])
 
     def rows(self, name: str) -> int:
         return self.written[name][1]
