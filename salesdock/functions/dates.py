@@ -28,10 +28,35 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# For each layout, a regular expression every text it can parse matches. A failed
+# parse costs a Java exception, so a layout is only tried on texts of its shape.
+# The shapes are deliberately loose (any number of digits, optional sign); the
+# layout itself still decides.
+LAYOUT_SHAPES = {
+    "yyyy-M-d": r"^[+-]?\d+-\d+-\d+$",
+    "d/M/yyyy": r"^\d+/\d+/[+-]?\d+$",
+    "M/d/yyyy": r"^\d+/\d+/[+-]?\d+$",
+    "yyyy/M/d": r"^[+-]?\d+/\d+/\d+$",
+    "d-M-yyyy": r"^\d+-\d+-[+-]?\d+$",
+    "yyyy-M-d[ ]['T']H:mm[:ss]": r"^[+-]?\d+-\d+-\d+ ?T?\d+:\d+(:\d+)?$",
+    "M/d/yyyy H:mm[:ss]": r"^\d+/\d+/[+-]?\d+ \d+:\d+(:\d+)?$",
+    "M-d-yyyy": r"^\d+-\d+-[+-]?\d+$",
+    "yyyyMMdd": r"^[+-]?\d+$",
+    "MMM d, yyyy": r"^\p{L}+ \d+, [+-]?\d+$",
+    "MMMM d, yyyy": r"^\p{L}+ \d+, [+-]?\d+$",
+    "d MMM yyyy": r"^\d+ \p{L}+ [+-]?\d+$",
+}
+
+
 def parse_date(c: str | Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
     """Date text to a date using the first matching layout; NULL when none yields a real date."""
     text = _col(c)
-    return F.coalesce(*[F.try_to_date(text, p) for p in patterns])
+    tries = []
+    for p in patterns:
+        attempt = F.try_to_date(text, p)
+        shape = LAYOUT_SHAPES.get(p)
+        tries.append(F.when(text.rlike(shape), attempt) if shape else attempt)
+    return F.coalesce(*tries)
 
 
 def date_key(d: str | Column) -> Column:

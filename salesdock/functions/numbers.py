@@ -88,3 +88,17 @@ def percent_half_up(part: Column, whole: Column, scale: int = 6) -> Column:
 def growth_percent(current: Column, previous: Column, scale: int = 6) -> Column:
     """100 * (current - previous) / previous, half-up; NULL when previous is NULL or 0."""
     return percent_half_up(current - previous, previous, scale=scale)
+
+
+def unit_price_half_up(amount: str, quantity: str) -> Column:
+    """Column `amount` / column `quantity` rounded half away from zero to cents, for a
+    decimal(18,2) amount and a positive int quantity, in 64-bit integer arithmetic.
+
+    Cents of a decimal(18,2) fit a long, so (2|cents| + qty) div (2 qty) is exact and
+    cheap; the result is decimal(18,2).
+    """
+    cents = f"CAST({amount} * 100 AS BIGINT)"
+    qty = f"CAST({quantity} AS BIGINT)"
+    whole = f"(abs({cents}) * 2 + {qty}) div ({qty} * 2)"
+    signed = F.expr(f"CASE WHEN {cents} < 0 THEN -({whole}) ELSE {whole} END")
+    return (signed.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")

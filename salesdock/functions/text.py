@@ -65,3 +65,17 @@ def clean_text(c: str | Column) -> Column:
     raw = _col(c)
     trimmed = trim_space(raw)
     return F.when(~raw.isin(*MISSING_TOKENS), F.when(~trimmed.isin(*BLANK_AFTER_TRIM), trimmed))
+
+
+def _sql_string(value: str) -> str:
+    """A Spark SQL string literal for `value`, every character escaped as a code point."""
+    return "'" + "".join(f"\\u{ord(ch):04x}" for ch in value) + "'"
+
+
+def clean_text_named(name: str) -> Column:
+    """`clean_text` of the column called `name`, built as one SQL expression."""
+    col = f"`{name}`"
+    tokens = ", ".join(_sql_string(t) for t in MISSING_TOKENS)
+    trimmed = f"btrim({col}, {_sql_string(WHITESPACE)})"
+    blanks = ", ".join(_sql_string(t) for t in BLANK_AFTER_TRIM)
+    return F.expr(f"CASE WHEN NOT ({col} IN ({tokens})) THEN CASE WHEN NOT ({trimmed} IN ({blanks})) THEN {trimmed} END END")

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_text
+from ..functions.text import clean_text_named
 
 
 def clean_text_columns(df: DataFrame) -> DataFrame:
     """Apply the text rule (missing tokens, trimming, blanks) to every text column."""
-    cols = [clean_text(c).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes]
+    cols = [clean_text_named(c).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes]
     return df.select(cols)
 
 

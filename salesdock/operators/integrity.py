@@ -74,3 +74,23 @@ def require_none(violations: DataFrame, message: str, show: int = 5) -> None:
     if examples:
         shown = "; ".join(str(r.asDict()) for r in examples)
         raise DataQualityError(f"{message}: e.g. {shown}")
+
+
+def require_rules(rules: Sequence[tuple[str, DataFrame]], show: int = 5) -> None:
+    """Raise DataQualityError for the first rule whose violations are not empty.
+
+    All rules are counted in one Spark job (one branch per rule); examples are
+    fetched only for a rule that fails.
+    """
+    if not rules:
+        return
+    counts = [
+        v.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("rule"), "n") for i, (_, v) in enumerate(rules)
+    ]
+    union = counts[0]
+    for more in counts[1:]:
+        union = union.unionByName(more)
+    found = {r.rule: r.n for r in union.collect()}
+    for i, (message, violations) in enumerate(rules):
+        if found.get(i, 0):
+            require_none(violations, f"{message} ({found[i]} rows)", show)

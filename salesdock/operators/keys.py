@@ -2,8 +2,9 @@
 
 A global row number over one window would pull the whole table into one task, and
 ``monotonically_increasing_id`` is neither consecutive nor stable across retries.
-Instead the rows are range-partitioned and sorted on the ordering columns,
-materialised once in the shared checkpoint folder, and numbered as
+Instead the rows are range-partitioned and sorted on the ordering columns, tagged
+with their partition and position, written once as a Parquet table in the shared
+checkpoint folder (which fixes the numbering and cuts the lineage), and numbered as
 ``start + rows in earlier partitions + position within the partition``. The table of
 partition sizes has one row per partition, so broadcasting it is bounded by the
 partition count, not by the data.
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import reliable_checkpoint
+from ..session import materialize
 
 _PART, _POS, _SIZE, _FIRST, _BEFORE = "_sk_part", "_sk_pos", "_sk_size", "_sk_first", "_sk_before"
 
@@ -39,7 +40,7 @@ def assign_surrogate_keys(
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
     )
-    staged = reliable_checkpoint(staged)
+    staged = materialize(staged, "keys")
     sizes = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE), F.min(_POS).alias(_FIRST))
     earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -54,6 +54,9 @@ def upsert_with_surrogate(
     from the source are unchanged. The source must hold each natural key once.
     """
     attrs = [c for c in target.columns if c not in (natural_key, surrogate_key)]
+    if is_empty_literal(target):
+        numbered = assign_surrogate_keys(source.select(natural_key, *attrs), surrogate_key, [natural_key])
+        return numbered.select(surrogate_key, natural_key, *attrs)
     keys = target.select(surrogate_key, natural_key)
     updated = source.join(keys, natural_key, "inner")
     untouched = target.join(source.select(natural_key), natural_key, "left_anti")
@@ -65,6 +68,11 @@ def upsert_with_surrogate(
     return untouched.select(cols).unionByName(updated.select(cols)).unionByName(numbered.select(cols))
 
 
+def is_empty_literal(df: DataFrame) -> bool:
+    """True for a DataFrame built from an empty local list (a first-time target)."""
+    return bool(df.isLocal()) and df.isEmpty()
+
+
 def blank_equal_key(col: str) -> F.Column:
     """A match key on which NULL and '' are the same value."""
     return F.coalesce(F.col(col), F.lit(""))
@@ -89,5 +97,6 @@ def insert_new_only(
     new = candidates.join(target_keys, names, "left_anti").select(
         *[F.nullif(F.col(m), F.lit("")).alias(c) for m, c in zip(names, match_on)]
     )
-    numbered = assign_surrogate_keys(new, surrogate_key, list(match_on), start=next_key(target, surrogate_key))
+    start = 1 if is_empty_literal(target) else next_key(target, surrogate_key)
+    numbered = assign_surrogate_keys(new, surrogate_key, list(match_on), start=start)
     return target.select(surrogate_key, *match_on).unionByName(numbered.select(surrogate_key, *match_on))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.integrity import orphans, require_none
+from ..operators.integrity import orphans, require_rules
 from ..schemas import OPERATIONAL_TABLES, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from ..session import scratch_path
 from ..sources.raw import read_extract, try_read_extract
@@ -49,29 +49,33 @@ def audit_frame(spark: SparkSession, counts: dict[str, int], order: Iterable[str
 
 
 def write_operational(spark: SparkSession, source_dir: str, run: Run) -> None:
-    """Stage, validate and write the six operational tables into `run` (not published)."""
-    registry = try_read_extract(spark, source_dir, "sources")
-    run.write("DataSources", staging.register_sources(spark, registry))
-
-    run.write("Customers", staging.stage_customers(read_extract(spark, source_dir, "customers")))
-    customers = run.table("Customers")
-    staging.validate_customers(customers)
+    """Stage, write and validate the six operational tables into `run` (not published).
 
+    All tables are written first and then validated together in one Spark job,
+    reading the written files; a violation raises before anything is published.
+    """
+    registry = try_read_extract(spark, source_dir, "sources")
     staged_products = staging.stage_products(read_extract(spark, source_dir, "products"))
-    staging.validate_product_stock(staged_products)
-    run.write("Products", staging.type_products(staged_products))
-    products = run.table("Products")
-    staging.validate_products(products)
-
-    run.write("Orders", staging.stage_orders(read_extract(spark, source_dir, "orders")))
-    orders = run.table("Orders")
-    staging.validate_orders(orders, customers)
-
     lines = staging.type_order_lines(staging.stage_order_lines(read_extract(spark, source_dir, "order_details")))
-    run.write("OrderDetails", staging.number_order_lines(lines))
-    details = run.table("OrderDetails")
-    staging.validate_order_details(details, orders, products)
+    run.write_all(
+        {
+            "DataSources": lambda: staging.register_sources(spark, registry),
+            "Customers": lambda: staging.stage_customers(read_extract(spark, source_dir, "customers")),
+            "Products": staging.type_products(staged_products),
+            "Orders": lambda: staging.stage_orders(read_extract(spark, source_dir, "orders")),
+            "OrderDetails": lambda: staging.number_order_lines(lines),
+        }
+    )
 
+    customers, products, orders = run.table("Customers"), run.table("Products"), run.table("Orders")
+    details = run.table("OrderDetails")
+    require_rules(
+        staging.customer_rules(customers)
+        + staging.product_stock_rules(staged_products)
+        + staging.product_rules(products)
+        + staging.order_rules(orders, customers)
+        + staging.order_detail_rules(details, orders, products)
+    )
     run.write("Invoices", staging.derive_invoices(orders, details))
 
 
@@ -101,12 +105,15 @@ def require_tables(store: TableStore, names: Iterable[str]) -> None:
         raise MissingTableError(f"missing warehouse table(s): {', '.join(missing)}; create them first")
 
 
-def check_fact_references(fact: DataFrame, dims: dict[str, DataFrame]) -> None:
-    """Fail when a fact row's key has no row in its dimension (NULL keys included)."""
+def check_star(fact: DataFrame, dims: dict[str, DataFrame]) -> None:
+    """Fail when a fact row's key has no row in its dimension (NULL keys included) or a
+    place repeats in the location dimension; one Spark job."""
+    rules = [star.location_rule(dims["DW_DimLocation"])]
     for column, dim, dim_column in FACT_REFERENCES:
         keys = fact.select(column)
-        require_none(keys.where(F.col(column).isNull()), f"DW_FactSales.{column} is NULL")
-        require_none(orphans(keys, dims[dim], column, dim_column), f"DW_FactSales.{column} has no {dim} row")
+        rules.append((f"DW_FactSales.{column} is NULL", keys.where(F.col(column).isNull())))
+        rules.append((f"DW_FactSales.{column} has no {dim} row", orphans(keys, dims[dim], column, dim_column)))
+    require_rules(rules)
 
 
 def write_warehouse(
@@ -122,12 +129,19 @@ def write_warehouse(
     existing = existing or {}
     ops = {name: operational.table(name) for name in OPERATIONAL_TABLES}
 
-    run.write("DW_DimSource", star.dim_source(ops["DataSources"], existing.get("DW_DimSource")))
-    run.write("DW_DimCustomer", star.dim_customer(ops["Customers"], existing.get("DW_DimCustomer")))
-    run.write("DW_DimProduct", star.dim_product(ops["Products"], existing.get("DW_DimProduct")))
-    run.write("DW_DimLocation", star.dim_location(ops["Customers"], existing.get("DW_DimLocation")))
-    star.check_location_unique(run.table("DW_DimLocation"))
-    run.write("DW_DimDate", star.dim_date(ops["Orders"], existing.get("DW_DimDate")))
+    # The operational tables are validated: their keys are unique, so the merges
+    # need not check the source keys again.
+    run.write_all(
+        {
+            "DW_DimSource": lambda: star.dim_source(ops["DataSources"], existing.get("DW_DimSource")),
+            "DW_DimCustomer": lambda: star.dim_customer(
+                ops["Customers"], existing.get("DW_DimCustomer"), keys_checked=True
+            ),
+            "DW_DimProduct": lambda: star.dim_product(ops["Products"], existing.get("DW_DimProduct"), keys_checked=True),
+            "DW_DimLocation": lambda: star.dim_location(ops["Customers"], existing.get("DW_DimLocation")),
+            "DW_DimDate": lambda: star.dim_date(ops["Orders"], existing.get("DW_DimDate")),
+        }
+    )
 
     dims = {name: run.table(name) for name in WAREHOUSE_TABLES if name != "DW_FactSales"}
     rows = {name: operational.rows(name) for name in OPERATIONAL_TABLES}
@@ -154,7 +168,7 @@ def write_warehouse(
         range_by=FACT_CLUSTER,
         sort_within=[FACT_PARTITION, *FACT_CLUSTER],
     )
-    check_fact_references(run.table("DW_FactSales"), dims)
+    check_star(run.table("DW_FactSales"), dims)
 
 
 def warehouse_load(spark: SparkSession, store: TableStore) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import parse_date
 from ..functions.numbers import parse_money, parse_whole_int
 from ..operators.cleaning import clean_table
-from ..operators.integrity import duplicate_keys, null_keys, orphans, require_none, too_long
+from ..operators.integrity import duplicate_keys, null_keys, orphans, require_rules, too_long
 from ..operators.keys import assign_surrogate_keys
 from ..schemas import RAW_ENTITIES, RAW_SCHEMAS, TEXT_LIMITS
 
@@ -76,43 +76,67 @@ def number_order_lines(lines: DataFrame) -> DataFrame:
     return assign_surrogate_keys(lines, "OrderDetailID", ["OrderID", "ProductID", "Quantity", "TotalPrice"])
 
 
-def _require_unique(df: DataFrame, key: str, table: str) -> None:
-    require_none(null_keys(df.select(key), [key]), f"{table}.{key} is NULL")
-    require_none(duplicate_keys(df.select(key), [key]), f"{table}.{key} is not unique")
+def _unique_rules(df: DataFrame, key: str, table: str, nulls_dropped: bool = True) -> list[tuple[str, DataFrame]]:
+    """The key is unique, and not NULL unless staging already dropped NULL keys."""
+    keys = df.select(key)
+    rules = [(f"{table}.{key} is not unique", duplicate_keys(keys, [key]))]
+    if not nulls_dropped:
+        rules.append((f"{table}.{key} is NULL", null_keys(keys, [key])))
+    return rules
 
 
-def validate_customers(customers: DataFrame) -> None:
-    """Fail on a NULL or repeated CustomerID or an over-long text value."""
-    _require_unique(customers, "CustomerID", "Customers")
-    require_none(too_long(customers, TEXT_LIMITS["Customers"]), "Customers has text over its length")
+def customer_rules(customers: DataFrame) -> list[tuple[str, DataFrame]]:
+    """A NULL or repeated CustomerID, or an over-long text value."""
+    return _unique_rules(customers, "CustomerID", "Customers") + [
+        ("Customers has text over its length", too_long(customers, TEXT_LIMITS["Customers"]))
+    ]
 
 
-def validate_product_stock(staged: DataFrame) -> None:
-    """Fail when a staged product's Stock text is not a whole number within the int range."""
+def product_stock_rules(staged: DataFrame) -> list[tuple[str, DataFrame]]:
+    """A staged product whose Stock text is not a whole number within the int range."""
     bad = staged.where(F.col("Stock").isNotNull() & parse_whole_int("Stock").isNull())
-    require_none(bad.select("ProductID", "Stock"), "Products.Stock is not a whole number")
+    return [("Products.Stock is not a whole number", bad.select("ProductID", "Stock"))]
+
+
+def product_rules(products: DataFrame) -> list[tuple[str, DataFrame]]:
+    """A NULL or repeated ProductID, or an over-long text value."""
+    return _unique_rules(products, "ProductID", "Products") + [
+        ("Products has text over its length", too_long(products, TEXT_LIMITS["Products"]))
+    ]
+
+
+def order_rules(orders: DataFrame, customers: DataFrame) -> list[tuple[str, DataFrame]]:
+    """A NULL or repeated OrderID, or an order whose customer is missing."""
+    return _unique_rules(orders, "OrderID", "Orders") + [
+        ("Orders.CustomerID has no customer", orphans(orders.select("OrderID", "CustomerID"), customers, "CustomerID"))
+    ]
+
+
+def order_detail_rules(lines: DataFrame, orders: DataFrame, products: DataFrame) -> list[tuple[str, DataFrame]]:
+    """A quantity that is not a whole number above 0, or a line whose order or product is missing."""
+    quantities = lines.select("OrderID", "ProductID", "Quantity")
+    return [
+        ("OrderDetails.Quantity is not a whole number", quantities.where(F.col("Quantity").isNull())),
+        ("OrderDetails.Quantity is not above 0", quantities.where(F.col("Quantity") <= 0)),
+        ("OrderDetails.OrderID has no order", orphans(quantities, orders, "OrderID")),
+        ("OrderDetails.ProductID has no product", orphans(quantities, products, "ProductID")),
+    ]
+
+
+def validate_customers(customers: DataFrame) -> None:
+    require_rules(customer_rules(customers))
 
 
-def validate_products(products: DataFrame) -> None:
-    """Fail on a NULL or repeated ProductID or an over-long text value."""
-    _require_unique(products, "ProductID", "Products")
-    require_none(too_long(products, TEXT_LIMITS["Products"]), "Products has text over its length")
+def validate_products(staged: DataFrame, products: DataFrame) -> None:
+    require_rules(product_stock_rules(staged) + product_rules(products))
 
 
 def validate_orders(orders: DataFrame, customers: DataFrame) -> None:
-    """Fail on a NULL or repeated OrderID or an order whose customer is missing."""
-    _require_unique(orders, "OrderID", "Orders")
-    require_none(orphans(orders.select("OrderID", "CustomerID"), customers, "CustomerID"), "Orders.CustomerID has no customer")
+    require_rules(order_rules(orders, customers))
 
 
 def validate_order_details(lines: DataFrame, orders: DataFrame, products: DataFrame) -> None:
-    """Fail on a quantity that is not a whole number above 0, or a line whose order or
-    product is missing."""
-    quantities = lines.select("OrderID", "ProductID", "Quantity")
-    require_none(quantities.where(F.col("Quantity").isNull()), "OrderDetails.Quantity is not a whole number")
-    require_none(quantities.where(F.col("Quantity") <= 0), "OrderDetails.Quantity is not above 0")
-    require_none(orphans(quantities, orders, "OrderID"), "OrderDetails.OrderID has no order")
-    require_none(orphans(quantities, products, "ProductID"), "OrderDetails.ProductID has no product")
+    require_rules(order_detail_rules(lines, orders, products))
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
@@ -125,9 +149,8 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 def clean_products(raw: DataFrame) -> DataFrame:
     """The Products table from the raw catalog extract, validated."""
     staged = stage_products(raw)
-    validate_product_stock(staged)
     products = type_products(staged)
-    validate_products(products)
+    validate_products(staged, products)
     return products
 
 
@@ -165,6 +188,8 @@ def register_sources(spark: SparkSession, registry: DataFrame | None) -> DataFra
     if registry is None:
         return spark.createDataFrame(DEFAULT_SOURCES, RAW_SCHEMAS["sources"])
     sources = registry.select([f.name for f in RAW_SCHEMAS["sources"].fields])
-    _require_unique(sources, "SourceID", "DataSources")
-    require_none(sources.where(F.col("SourceType").isNull()), "DataSources.SourceType is NULL")
+    require_rules(
+        _unique_rules(sources, "SourceID", "DataSources", nulls_dropped=False)
+        + [("DataSources.SourceType is NULL", sources.where(F.col("SourceType").isNull()))]
+    )
     return sources

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_key, iso_week, month_name
-from ..functions.numbers import div_half_up
-from ..operators.integrity import duplicate_keys, require_none
+from ..functions.numbers import unit_price_half_up
+from ..operators.integrity import duplicate_keys
 from ..operators.joins import hot_keys, lookup_join, sized_broadcast
 from ..operators.keys import assign_surrogate_keys
 from ..operators.merge import (
@@ -68,11 +68,16 @@ def customer_rows(customers: DataFrame) -> DataFrame:
     )
 
 
-def dim_customer(customers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Upsert customers on CustomerID_Source; new customers numbered in CustomerID order."""
+def dim_customer(customers: DataFrame, existing: DataFrame | None = None, keys_checked: bool = False) -> DataFrame:
+    """Upsert customers on CustomerID_Source; new customers numbered in CustomerID order.
+
+    Fails when the delivery repeats a CustomerID, unless `keys_checked` says the
+    caller has already validated that.
+    """
     spark = customers.sparkSession
     rows = customer_rows(customers)
-    reject_repeated_keys(rows, ["CustomerID_Source"], "the customer delivery")
+    if not keys_checked:
+        reject_repeated_keys(rows, ["CustomerID_Source"], "the customer delivery")
     target = _existing(spark, "DW_DimCustomer", existing)
     return upsert_with_surrogate(target, rows, "CustomerID_Source", "CustomerKey")
 
@@ -88,11 +93,16 @@ def product_rows(products: DataFrame) -> DataFrame:
     )
 
 
-def dim_product(products: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Upsert products on ProductID_Source; new products numbered in ProductID order."""
+def dim_product(products: DataFrame, existing: DataFrame | None = None, keys_checked: bool = False) -> DataFrame:
+    """Upsert products on ProductID_Source; new products numbered in ProductID order.
+
+    Fails when the delivery repeats a ProductID, unless `keys_checked` says the
+    caller has already validated that.
+    """
     spark = products.sparkSession
     rows = product_rows(products)
-    reject_repeated_keys(rows, ["ProductID_Source"], "the product delivery")
+    if not keys_checked:
+        reject_repeated_keys(rows, ["ProductID_Source"], "the product delivery")
     target = _existing(spark, "DW_DimProduct", existing)
     return upsert_with_surrogate(target, rows, "ProductID_Source", "ProductKey")
 
@@ -110,11 +120,9 @@ def dim_location(customers: DataFrame, existing: DataFrame | None = None) -> Dat
     return merged
 
 
-def check_location_unique(locations: DataFrame) -> None:
-    require_none(
-        duplicate_keys(locations, ["City", "Region", "Country"]),
-        "DW_DimLocation repeats a (City, Region, Country)",
-    )
+def location_rule(locations: DataFrame) -> tuple[str, DataFrame]:
+    """Places held by more than one location row."""
+    return ("DW_DimLocation repeats a (City, Region, Country)", duplicate_keys(locations, ["City", "Region", "Country"]))
 
 
 def date_rows(orders: DataFrame) -> DataFrame:
@@ -236,9 +244,7 @@ def fact_sales(inp: StarInputs, first_key: int = 1) -> DataFrame:
         stamped = joined.where(F.lit(False)).withColumn("SourceID", F.lit(None).cast("bigint"))
     else:
         stamped = joined.withColumn("SourceID", F.lit(int(source_id)).cast("bigint"))
-    unit_price = F.when(F.col("Quantity") == 0, F.lit(0)).otherwise(
-        div_half_up(F.col("TotalPrice"), F.col("Quantity"), scale=2)
-    )
+    unit_price = F.when(F.col("Quantity") == 0, F.lit(0)).otherwise(unit_price_half_up("TotalPrice", "Quantity"))
     fact = stamped.select(
         "OrderDetailID",
         "DateKey",

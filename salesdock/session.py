@@ -55,3 +55,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    Later reads see exactly the rows written, even when `df` holds values that
+    would differ if recomputed (partition ids, row positions), and its lineage is
+    cut. One columnar write, where an RDD checkpoint would compute `df` twice.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import clean_text
 from ..schemas import RAW_SCHEMAS
+from ..session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -99,10 +100,27 @@ def try_read_extract(spark: SparkSession, source_dir: str, role: str) -> DataFra
     return None
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Re-chunk an extract over all cores when its scan yields fewer partitions.
+
+    A large extract delivered as one unsplittable file (one Parquet row group, a
+    multi-line CSV) would otherwise be cleaned by a single task: even after a
+    repartition, the optimizer pushes the cleaning filters down into that one scan
+    task. So such an extract is written once, in as many files as there are cores,
+    to the shared scratch folder and read from there. When the scan is already
+    split at least that finely, as for a folder of many files, nothing changes.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return materialize(df.repartition(cores), "extracts")
+
+
 def read_extract(spark: SparkSession, source_dir: str, role: str) -> DataFrame:
     """The extract of `role`, or an empty table (with a warning) when it is missing."""
     df = try_read_extract(spark, source_dir, role)
     if df is None:
         log.warning("no %s extract found in %s; its table stays empty", EXTRACTS[role].stem, source_dir)
         return empty_extract(spark, role)
-    return df
+    return spread(df)

@@ -14,8 +14,11 @@ Layout under the store root::
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -30,6 +33,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("TableName", T.StringType(), False),
         T.StructField("Path", T.StringType(), False),
         T.StructField("RowCount", T.LongType(), False),
+        T.StructField("Schema", T.StringType(), False),
     ]
 )
 
@@ -48,12 +52,18 @@ class PublishedTable:
     path: str
     rows: int
     run_id: str
+    schema: str
 
 
-def read_folders(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table version: one folder, or several (an appended version) unioned by name."""
+def read_folders(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table version: one folder, or several (an appended version) unioned by name.
+
+    The recorded schema is given to the reader, so an empty table (no data files)
+    reads as an empty DataFrame of the right shape.
+    """
     folders = path.split(PATH_SEPARATOR)
-    frames = [spark.read.parquet(f) for f in folders]
+    struct = T.StructType.fromJson(json.loads(schema))
+    frames = [spark.read.schema(struct).parquet(f) for f in folders]
     table = frames[0]
     for more in frames[1:]:
         table = table.unionByName(more)
@@ -90,10 +100,10 @@ class TableStore:
                 self._current = {}
                 return self._current
             latest = manifest.groupBy("TableName").agg(
-                F.max_by(F.struct("Path", "RowCount", "RunID"), "PublishID").alias("v")
+                F.max_by(F.struct("Path", "RowCount", "RunID", "Schema"), "PublishID").alias("v")
             )
             self._current = {
-                r.TableName: PublishedTable(r.TableName, r.v.Path, r.v.RowCount, r.v.RunID)
+                r.TableName: PublishedTable(r.TableName, r.v.Path, r.v.RowCount, r.v.RunID, r.v.Schema)
                 for r in latest.collect()
             }
         return self._current
@@ -109,7 +119,7 @@ class TableStore:
         entry = self.current().get(name)
         if entry is None:
             raise MissingTableError(f"table {name} has not been published in {self.root}")
-        return read_folders(self.spark, entry.path)
+        return read_folders(self.spark, entry.path, entry.schema)
 
     def table(self, name: str) -> DataFrame:
         """The latest published version of table `name`."""
@@ -128,15 +138,15 @@ class TableStore:
         is later published in either store is invisible to the other.
         """
         other = TableStore(self.spark, root)
-        entries = [(t.name, t.path, t.rows) for t in self.current().values()]
+        entries = [(t.name, t.path, t.rows, t.schema) for t in self.current().values()]
         other._publish(f"fork-{_new_id()}", entries)
         return other
 
-    def _publish(self, run_id: str, entries: list[tuple[str, str, int]]) -> None:
+    def _publish(self, run_id: str, entries: list[tuple[str, str, int, str]]) -> None:
         if not entries:
             return
         publish_id = _new_id()
-        rows = [(publish_id, run_id, name, path, int(count)) for name, path, count in entries]
+        rows = [(publish_id, run_id, name, path, int(count), schema) for name, path, count, schema in entries]
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("append").parquet(self.manifest_path)
         self._current = None
@@ -149,7 +159,7 @@ class Run:
         self.store = store
         self.run_id = run_id
         self.path = f"{store.root}/runs/{run_id}"
-        self.written: dict[str, tuple[str, int]] = {}
+        self.written: dict[str, tuple[str, int, str]] = {}
 
     def write(
         self,
@@ -178,9 +188,25 @@ class Run:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = int(obs.get["rows"])
-        self.written[name] = (path, rows)
+        self.written[name] = (path, rows, df.schema.json())
         return rows
 
+    def write_all(self, tables: dict[str, DataFrame | Callable[[], DataFrame]], workers: int = 8) -> dict[str, int]:
+        """Write several independent tables at once, as concurrent Spark jobs.
+
+        Each table alone may leave most cores idle; submitted together, the
+        scheduler runs their tasks side by side. A value may be a DataFrame or a
+        function building one (so that building, too, runs concurrently). Returns
+        row counts; a failure is raised once all writes have ended.
+        """
+
+        def build_and_write(name: str, table: DataFrame | Callable[[], DataFrame]) -> int:
+            return self.write(name, table() if callable(table) else table)
+
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
+            futures = {name: pool.submit(build_and_write, name, t) for name, t in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def append(self, name: str, df: DataFrame, **layout) -> int:
         """Write `df` as new rows of the current version of table `name`.
 
@@ -191,15 +217,16 @@ class Run:
         if current is None:
             return self.write(name, df, **layout)
         added = self.write(name, df, **layout)
-        path, _ = self.written[name]
-        self.written[name] = (current.path + PATH_SEPARATOR + path, current.rows + added)
+        path, _, schema = self.written[name]
+        self.written[name] = (current.path + PATH_SEPARATOR + path, current.rows + added, schema)
         return current.rows + added
 
     def table(self, name: str) -> DataFrame:
         """A table written by this run (published or not)."""
         if name not in self.written:
             raise MissingTableError(f"table {name} was not written by run {self.run_id}")
-        return read_folders(self.store.spark, self.written[name][0])
+        path, _, schema = self.written[name]
+        return read_folders(self.store.spark, path, schema)
 
     def rows(self, name: str) -> int:
         return self.written[name][1]
