@@ -100,7 +100,10 @@ def try_read_extract(spark: SparkSession, source_dir: str, role: str) -> DataFra
     return None
 
 
-def spread(df: DataFrame) -> DataFrame:
+_SPREAD: dict[tuple[str, str], DataFrame] = {}
+
+
+def spread(df: DataFrame, origin: str | None = None) -> DataFrame:
     """Re-chunk an extract over all cores when its scan yields fewer partitions.
 
     A large extract delivered as one unsplittable file (one Parquet row group, a
@@ -109,12 +112,19 @@ def spread(df: DataFrame) -> DataFrame:
     task. So such an extract is written once, in as many files as there are cores,
     to the shared scratch folder and read from there. When the scan is already
     split at least that finely, as for a folder of many files, nothing changes.
+    The copy of an `origin` file is made once per Spark application.
     """
     spark = df.sparkSession
+    key = (spark.sparkContext.applicationId, origin) if origin else None
+    if key in _SPREAD:
+        return _SPREAD[key]
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return materialize(df.repartition(cores), "extracts")
+    copy = materialize(df.repartition(cores), "extracts")
+    if key:
+        _SPREAD[key] = copy
+    return copy
 
 
 def read_extract(spark: SparkSession, source_dir: str, role: str) -> DataFrame:
@@ -123,4 +133,4 @@ def read_extract(spark: SparkSession, source_dir: str, role: str) -> DataFrame:
     if df is None:
         log.warning("no %s extract found in %s; its table stays empty", EXTRACTS[role].stem, source_dir)
         return empty_extract(spark, role)
-    return spread(df)
+    return spread(df, f"{source_dir.rstrip('/')}/{EXTRACTS[role].stem}")
