@@ -221,6 +221,11 @@ class Run:
         self.written[name] = (current.path + PATH_SEPARATOR + path, current.rows + added, schema)
         return current.rows + added
 
+    def appended(self, name: str) -> DataFrame:
+        """Only the rows this run added to table `name` (its last folder)."""
+        path, _, schema = self.written[name]
+        return read_folders(self.store.spark, path.split(PATH_SEPARATOR)[-1], schema)
+
     def table(self, name: str) -> DataFrame:
         """A table written by this run (published or not)."""
         if name not in self.written:
