@@ -35,10 +35,13 @@ def null_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:
-    """Child rows whose non-NULL key has no parent row."""
-    parent_key = parent_key or child_key
-    parents = parent.select(F.col(parent_key).alias(child_key)).where(F.col(child_key).isNotNull())
-    return child.where(F.col(child_key).isNotNull()).join(parents, child_key, "left_anti")
+    """Missing parent keys of `child`, one row per key with the number of child rows
+    holding it (`Occurrences`); empty when every non-NULL key has a parent.
+
+    Child keys are counted before the anti-join, so a key held by a third of all
+    child rows reaches the join as one row.
+    """
+    return orphan_counts(child, parent, child_key, parent_key)
 
 
 def orphan_counts(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:

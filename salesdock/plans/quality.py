@@ -191,9 +191,11 @@ def warehouse_integrity(w: Tables) -> DataFrame:
     fact = w.table(FACT)
 
     def orphan_rows(col: str, dim: str) -> DataFrame:
+        # Fact keys are counted first, so a hot key meets the anti-join as one row.
         keys = w.table(dim).select(F.col(col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        missing = fact.select(F.col(col).alias("_k")).join(keys, "_k", "left_anti")
-        return missing.agg(F.count(F.lit(1)).alias("Violations"))
+        counted = fact.groupBy(F.col(col).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+        missing = counted.join(keys, "_k", "left_anti")
+        return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("Violations"))
 
     def count_where(df: DataFrame, cond: Column) -> DataFrame:
         return df.agg(F.count(F.when(cond, 1)).alias("Violations"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import div_half_up, growth_percent, percent_half_up
-from ..operators.joins import sized_broadcast
+from ..operators.joins import hot_keys, lookup_join, sized_broadcast
 
 SUM = "decimal(28,2)"
 DIFF = "decimal(29,2)"
@@ -95,11 +95,28 @@ LOCATION = ("LocationKey", "DW_DimLocation")
 
 def sales_detail(w: Tables) -> DataFrame:
     """Every order line with its order, customer and product; negative lines included."""
-    lines = w.table("OrderDetails").select("OrderID", "ProductID", "Quantity", "TotalPrice")
+    details = w.table("OrderDetails")
+    lines = details.select("OrderDetailID", "OrderID", "ProductID", "Quantity", "TotalPrice")
     orders = w.table("Orders").select("OrderID", "CustomerID", "OrderDate", "Status")
-    customers = _dim(w, "Customers", "CustomerID", "FirstName", "LastName")
-    products = _dim(w, "Products", "ProductID", "ProductName")
-    joined = lines.join(orders, "OrderID").join(customers, "CustomerID").join(products, "ProductID")
+    customers = w.table("Customers").select("CustomerID", "FirstName", "LastName")
+    products = w.table("Products").select("ProductID", "ProductName")
+    joined = lines.join(orders, "OrderID")
+    joined = lookup_join(
+        joined,
+        customers,
+        "CustomerID",
+        small_rows=w.rows("Customers"),
+        hot=hot_keys(w.table("Orders"), "CustomerID", w.rows("Orders")),
+        spread_by=["OrderDetailID"],
+    )
+    joined = lookup_join(
+        joined,
+        products,
+        "ProductID",
+        small_rows=w.rows("Products"),
+        hot=hot_keys(details, "ProductID", w.rows("OrderDetails")),
+        spread_by=["OrderDetailID"],
+    )
     return joined.select(
         "OrderID", "FirstName", "LastName", "ProductName", "Quantity", "TotalPrice", "OrderDate", "Status"
     )
