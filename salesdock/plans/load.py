@@ -54,21 +54,23 @@ def write_operational(spark: SparkSession, source_dir: str, run: Run) -> None:
     All tables are written first and then validated together in one Spark job,
     reading the written files; a violation raises before anything is published.
     """
-    registry = try_read_extract(spark, source_dir, "sources")
-    staged_products = staging.stage_products(read_extract(spark, source_dir, "products"))
-    lines = staging.type_order_lines(staging.stage_order_lines(read_extract(spark, source_dir, "order_details")))
+    def staged_lines() -> DataFrame:
+        raw = read_extract(spark, source_dir, "order_details")
+        return staging.number_order_lines(staging.type_order_lines(staging.stage_order_lines(raw)))
+
     run.write_all(
         {
-            "DataSources": lambda: staging.register_sources(spark, registry),
-            "Customers": lambda: staging.stage_customers(read_extract(spark, source_dir, "customers")),
-            "Products": staging.type_products(staged_products),
+            "OrderDetails": staged_lines,
             "Orders": lambda: staging.stage_orders(read_extract(spark, source_dir, "orders")),
-            "OrderDetails": lambda: staging.number_order_lines(lines),
+            "Customers": lambda: staging.stage_customers(read_extract(spark, source_dir, "customers")),
+            "Products": lambda: staging.type_products(staging.stage_products(read_extract(spark, source_dir, "products"))),
+            "DataSources": lambda: staging.register_sources(spark, try_read_extract(spark, source_dir, "sources")),
         }
     )
 
     customers, products, orders = run.table("Customers"), run.table("Products"), run.table("Orders")
     details = run.table("OrderDetails")
+    staged_products = staging.stage_products(read_extract(spark, source_dir, "products"))
     require_rules(
         staging.customer_rules(customers)
         + staging.product_stock_rules(staged_products)

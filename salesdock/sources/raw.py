@@ -9,6 +9,7 @@ an empty table, so a load can go on without it.
 from __future__ import annotations
 
 import logging
+import threading
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -101,6 +102,7 @@ def try_read_extract(spark: SparkSession, source_dir: str, role: str) -> DataFra
 
 
 _SPREAD: dict[tuple[str, str], DataFrame] = {}
+_SPREAD_LOCK = threading.Lock()
 
 
 def spread(df: DataFrame, origin: str | None = None) -> DataFrame:
@@ -116,14 +118,16 @@ def spread(df: DataFrame, origin: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     key = (spark.sparkContext.applicationId, origin) if origin else None
-    if key in _SPREAD:
-        return _SPREAD[key]
+    with _SPREAD_LOCK:
+        if key in _SPREAD:
+            return _SPREAD[key]
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
     copy = materialize(df.repartition(cores), "extracts")
     if key:
-        _SPREAD[key] = copy
+        with _SPREAD_LOCK:
+            copy = _SPREAD.setdefault(key, copy)
     return copy
 
 
