@@ -162,6 +162,12 @@ def late_lines_incremental_load(spark: SparkSession, source_dir: str) -> DataFra
     return late_lines.late_lines_incremental_load(spark, source_dir, fork, state)
 
 
+def late_line_outcome_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late lines per outcome of the incremental load: the quarantine report of a delivery."""
+    fork, state = _late_fork(spark, source_dir)
+    return late_lines.outcome_summary(late_lines.late_lines_incremental_load(spark, source_dir, fork, state))
+
+
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per order date over main and accepted late lines, kept by a streaming aggregate."""
     fork, state = _late_fork(spark, source_dir)
@@ -389,6 +395,14 @@ def sales_by_product_customer_month(spark: SparkSession, source_dir: str) -> Dat
     return reports.sales_by_product_customer_month(warehouse(spark, source_dir))
 
 
+def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_weekday(warehouse(spark, source_dir))
+
+
+def category_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.category_monthly_revenue(warehouse(spark, source_dir))
+
+
 # ------------------------------------------------------------------ analytics
 
 

@@ -433,3 +433,30 @@ def sales_by_product_customer_month(w: Tables) -> DataFrame:
     )
     out = named.groupBy("ProductName", "FullName", "Year", "Month").agg(F.sum("_amount").cast(SUM).alias("TotalVentas"))
     return out.orderBy("Year", "Month", F.desc("TotalVentas"), "ProductName", "FullName")
+
+
+def sales_by_weekday(w: Tables) -> DataFrame:
+    """Lines, units and revenue per ISO weekday (1 = Monday), to plan the desk by day."""
+    dates = w.table("DW_DimDate").select(
+        "DateKey",
+        ((F.dayofweek("FullDate") + 5) % 7 + 1).alias("Weekday"),
+        F.date_format("FullDate", "EEEE").alias("WeekdayName"),
+    )
+    partial = w.table(FACT).groupBy("DateKey").agg(*[e.alias(n) for n, e in _partials().items()])
+    joined = partial.join(sized_broadcast(dates, w.rows("DW_DimDate")), "DateKey")
+    out = joined.groupBy("Weekday", "WeekdayName").agg(
+        _final("_lines").alias("Transacciones"), _final("_units").alias("Unidades"), _final("_amount").alias("IngresoTotal")
+    )
+    return out.select(F.col("Weekday").cast("int"), "WeekdayName", "Transacciones", "Unidades", "IngresoTotal").orderBy("Weekday")
+
+
+def category_monthly_revenue(w: Tables) -> DataFrame:
+    """Revenue per product category and month, with the category's share of that month."""
+    dates = _dim(w, "DW_DimDate", "DateKey", "Year", "Month")
+    fact = w.table(FACT).select("DateKey", "ProductKey", "SalesAmount").join(dates, "DateKey")
+    partial = fact.groupBy("ProductKey", "Year", "Month").agg(F.sum("SalesAmount").alias("_amount"))
+    named = partial.join(_dim(w, "DW_DimProduct", "ProductKey", "Category"), "ProductKey")
+    per = named.groupBy("Category", "Year", "Month").agg(F.sum("_amount").cast(SUM).alias("Ventas"))
+    month_total = F.sum("Ventas").over(Window.partitionBy("Year", "Month"))
+    share = F.when(month_total != 0, percent_half_up(F.col("Ventas"), month_total)).cast(PCT)
+    return per.withColumn("PorcentajeDelMes", share).orderBy("Year", "Month", F.desc("Ventas"), F.asc_nulls_first("Category"))

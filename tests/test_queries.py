@@ -185,3 +185,15 @@ def test_stream_daily_revenue_counts_main_and_late_lines(spark, extracts):
         n, total = expected.get(day, (0, decimal.Decimal("0.00")))
         expected[day] = (n + 1, total + amount)
     assert got == expected
+
+
+def test_late_line_outcome_summary_matches_brute_force(spark, extracts):
+    base = jobs.warehouse(spark, extracts)
+    expected = {}
+    for _, _, quantity, amount, outcome in _brute_force_outcomes(spark, extracts, base):
+        lines, units, total = expected.get(outcome, (0, None, None))
+        units = units if quantity is None else (units or 0) + quantity
+        total = total if amount is None else (total or decimal.Decimal("0.00")) + amount
+        expected[outcome] = (lines + 1, units, total)
+    got = {r.Outcome: (r.Lines, r.Units, r.Amount) for r in jobs.late_line_outcome_summary(spark, extracts).collect()}
+    assert got == expected
