@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_date
-from ..functions.numbers import parse_money, parse_whole_int
-from ..operators.cleaning import clean_table
+from ..functions.numbers import parse_whole_int
+from ..operators.cleaning import clean_table, normalize_dates, normalize_money
 from ..operators.integrity import duplicate_keys, null_keys, orphans, require_rules, too_long
 from ..operators.keys import assign_surrogate_keys
 from ..schemas import RAW_ENTITIES, RAW_SCHEMAS, TEXT_LIMITS
@@ -39,23 +38,17 @@ def stage_customers(raw: DataFrame) -> DataFrame:
 
 def stage_products(raw: DataFrame) -> DataFrame:
     """Products after cleaning; Price parsed as money (failures dropped), Stock still text."""
-    cleaned = clean_table(raw.select(PRODUCT_COLUMNS), RAW_ENTITIES["products"].required)
-    typed = cleaned.withColumn("Price", parse_money("Price"))
-    return typed.where(F.col("Price").isNotNull())
+    return normalize_money(clean_table(raw.select(PRODUCT_COLUMNS), RAW_ENTITIES["products"].required), "Price")
 
 
 def stage_orders(raw: DataFrame) -> DataFrame:
     """Orders after cleaning; OrderDate parsed from its many layouts (failures dropped)."""
-    cleaned = clean_table(raw.select(ORDER_COLUMNS), RAW_ENTITIES["orders"].required)
-    typed = cleaned.withColumn("OrderDate", parse_date("OrderDate"))
-    return typed.where(F.col("OrderDate").isNotNull())
+    return normalize_dates(clean_table(raw.select(ORDER_COLUMNS), RAW_ENTITIES["orders"].required), "OrderDate")
 
 
 def stage_order_lines(raw: DataFrame) -> DataFrame:
     """Order lines after cleaning; TotalPrice parsed as money (failures dropped), Quantity text."""
-    cleaned = clean_table(raw.select(LINE_COLUMNS), RAW_ENTITIES["order_details"].required)
-    typed = cleaned.withColumn("TotalPrice", parse_money("TotalPrice"))
-    return typed.where(F.col("TotalPrice").isNotNull())
+    return normalize_money(clean_table(raw.select(LINE_COLUMNS), RAW_ENTITIES["order_details"].required), "TotalPrice")
 
 
 # ---------------------------------------------------------- operational tables

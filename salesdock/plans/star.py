@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import date_key, iso_week, month_name
 from ..functions.numbers import unit_price_half_up
+from ..operators.cleaning import apply_defaults
 from ..operators.integrity import duplicate_keys
 from ..operators.joins import hot_keys, lookup_join, sized_broadcast
 from ..operators.keys import assign_surrogate_keys
@@ -55,7 +56,7 @@ def customer_rows(customers: DataFrame) -> DataFrame:
     Region is unknown, CustomerType fixed and every customer active.
     """
     full_name = F.concat(F.coalesce("FirstName", F.lit("")), F.lit(" "), F.coalesce("LastName", F.lit("")))
-    return customers.select(
+    rows = customers.select(
         F.col("CustomerID").alias("CustomerID_Source"),
         full_name.alias("FullName"),
         "Email",
@@ -64,8 +65,8 @@ def customer_rows(customers: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("Region"),
         "Country",
         F.lit(CUSTOMER_TYPE).alias("CustomerType"),
-        F.lit(True).alias("IsActive"),
     )
+    return apply_defaults(rows, {"IsActive": True})
 
 
 def dim_customer(customers: DataFrame, existing: DataFrame | None = None, keys_checked: bool = False) -> DataFrame:
@@ -84,13 +85,13 @@ def dim_customer(customers: DataFrame, existing: DataFrame | None = None, keys_c
 
 def product_rows(products: DataFrame) -> DataFrame:
     """Products in the shape of the product dimension: Price becomes CurrentPrice; Stock is dropped."""
-    return products.select(
+    rows = products.select(
         F.col("ProductID").alias("ProductID_Source"),
         "ProductName",
         "Category",
         F.col("Price").cast("decimal(18,2)").alias("CurrentPrice"),
-        F.lit(True).alias("IsActive"),
     )
+    return apply_defaults(rows, {"IsActive": True})
 
 
 def dim_product(products: DataFrame, existing: DataFrame | None = None, keys_checked: bool = False) -> DataFrame:
@@ -150,6 +151,15 @@ def dim_date(orders: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     return upsert_natural(_existing(spark, "DW_DimDate", existing), date_rows(orders), ["DateKey"])
 
 
+def filter_valid_sales(lines: DataFrame) -> DataFrame:
+    """Order lines that count as sales: a positive quantity and a non-negative amount.
+
+    Returns (negative amounts) and zero quantities stay in the operational tables
+    and the invoices but never reach the fact.
+    """
+    return lines.where((F.col("Quantity") > 0) & (F.col("TotalPrice") >= 0))
+
+
 @dataclass
 class StarInputs:
     """The operational tables and current dimensions a fact build reads, with row counts.
@@ -227,7 +237,7 @@ def fact_sales(inp: StarInputs, first_key: int = 1) -> DataFrame:
     invoice_ids = inp.invoices.select("OrderID", F.col("InvoiceID").alias("InvoiceID_Source"))
     orders = orders.join(invoice_ids, "OrderID", "left")
 
-    lines = inp.lines.where((F.col("Quantity") > 0) & (F.col("TotalPrice") >= 0)).select(
+    lines = filter_valid_sales(inp.lines).select(
         "OrderDetailID", "OrderID", "ProductID", "Quantity", "TotalPrice"
     )
     joined = lines.join(orders, "OrderID")
@@ -257,8 +267,8 @@ def fact_sales(inp: StarInputs, first_key: int = 1) -> DataFrame:
         "Quantity",
         unit_price.cast("decimal(18,2)").alias("UnitPrice"),
         F.col("TotalPrice").cast("decimal(18,2)").alias("SalesAmount"),
-        F.lit(1).alias("TransactionCount"),
     )
+    fact = apply_defaults(fact, {"TransactionCount": 1})
     numbered = assign_surrogate_keys(fact, "FactSalesKey", ["OrderDetailID"], start=first_key)
     return numbered.select([f.name for f in WAREHOUSE_SCHEMAS["DW_FactSales"].fields])
 

@@ -49,7 +49,7 @@ class MissingColumnError(ValueError):
     """An extract lacks a column the load needs."""
 
 
-def _conform(df: DataFrame, schema: T.StructType, origin: str) -> DataFrame:
+def conform_columns(df: DataFrame, schema: T.StructType, origin: str = "input") -> DataFrame:
     """Select the schema's columns by name, in order, with the schema's types.
 
     Key columns delivered as text are cleaned first and must hold integers; other
@@ -88,13 +88,13 @@ def try_read_extract(spark: SparkSession, source_dir: str, role: str) -> DataFra
     schema = RAW_SCHEMAS[extract.schema_name]
     base = source_dir.rstrip("/") + "/" + extract.stem
     try:
-        return _conform(spark.read.parquet(base + ".parquet"), schema, base + ".parquet")
+        return conform_columns(spark.read.parquet(base + ".parquet"), schema, base + ".parquet")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
     try:
         raw = spark.read.csv(base + ".csv", header=True, escape='"', multiLine=True, inferSchema=False)
-        return _conform(raw, schema, base + ".csv")
+        return conform_columns(raw, schema, base + ".csv")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
