@@ -3,8 +3,9 @@
 Each node starts labelled with its own id and repeatedly takes the smallest label
 among itself and its neighbours, until no label changes; the final label is the
 smallest node id of its component. Every round is a join and a grouped minimum
-(with a map-side partial step) and ends with a reliable checkpoint, so the lineage
-stays short and a lost executor costs one round at most.
+(with a map-side partial step) and ends by writing the labels to the shared
+scratch folder, so the lineage stays short and a lost executor costs one round at
+most.
 
 Edges come from groups (all records sharing an email, say) as a *star*: every
 member is linked to the group's smallest member, never to every other member, so
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import reliable_checkpoint
+from ..session import materialize
 from .joins import hot_keys, lookup_join
 
 
@@ -41,9 +42,9 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
     graph's diameter.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = reliable_checkpoint(both.distinct())
+    both = materialize(both.distinct(), "components")
     edge_rows = both.count()
-    labels = reliable_checkpoint(nodes.select(F.col(node).alias("id")).distinct().withColumn("label", F.col("id")))
+    labels = materialize(nodes.select(F.col(node).alias("id")).distinct().withColumn("label", F.col("id")), "components")
     hot = hot_keys(both, "dst", edge_rows)
     while True:
         # A node's neighbours offer their labels; keep the smallest offer per node.
@@ -61,7 +62,7 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             (F.col("offer") < F.col("label")).alias("_changed"),
         )
-        updated = reliable_checkpoint(updated)
+        updated = materialize(updated, "components")
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select("id", "label")
         if changed == 0:

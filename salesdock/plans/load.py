@@ -29,9 +29,11 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 # Fact storage: one folder per calendar year, rows clustered by date, then product,
-# then customer, so lookups on any of those skip most files and row groups.
+# then customer, so lookups on any of those skip most files and row groups. The
+# unique FactSalesKey closes the ordering, so even a (date, product, customer)
+# holding a third of all rows can be split across files.
 FACT_PARTITION = "DateYear"
-FACT_CLUSTER = ["DateKey", "ProductKey", "CustomerKey"]
+FACT_CLUSTER = ["DateKey", "ProductKey", "CustomerKey", "FactSalesKey"]
 
 # Fact foreign keys and the dimension column each must find.
 FACT_REFERENCES = [

@@ -47,16 +47,6 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "salesdock", *parts, uuid.uuid4().hex])
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder and cut its lineage.
-
-    Unlike a local checkpoint, the files survive the loss of the executor that
-    wrote them, so a retried task reads the same rows.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` once as a Parquet table in the shared checkpoint folder and read it back.
 
