@@ -426,6 +426,10 @@ def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.product_pair_affinity(warehouse(spark, source_dir))
 
 
+def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_rfm_segments(warehouse(spark, source_dir))
+
+
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.customer_identity_clusters(warehouse(spark, source_dir).table("Customers"))
 

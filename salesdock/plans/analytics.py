@@ -153,3 +153,58 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     return sized.select(
         "CustomerID", F.col("component").alias("ClusterID"), F.col("ClusterSize").cast("bigint")
     ).orderBy("CustomerID")
+
+
+# Quintile bounds of the RFM scores.
+RFM_QUANTILES = (0.2, 0.4, 0.6, 0.8)
+
+
+def customer_rfm_segments(w: Tables) -> DataFrame:
+    """Recency, frequency and monetary scores (1-5) per buying customer key.
+
+    RecencyDays counts days from the customer's last purchase to the latest
+    purchase in the fact; Frequency is distinct orders; Monetary is revenue. Each
+    measure is scored against its quintile bounds over all buyers (approximate
+    quantiles: four numbers per measure, so the only driver-side data is bounded);
+    a more recent, more frequent or larger buyer scores higher. Segment is the
+    three scores side by side.
+    """
+    fact = _dated_fact(w, "CustomerKey", "OrderID_Source", "SalesAmount")
+    per = fact.groupBy("CustomerKey").agg(
+        F.max("FullDate").alias("_last"),
+        F.count_distinct("OrderID_Source").alias("Frequency"),
+        F.sum("SalesAmount").cast(SUM).alias("Monetary"),
+    )
+    latest = fact.agg(F.max("FullDate").alias("d")).first()["d"]
+    measured = per.select(
+        "CustomerKey", F.datediff(F.lit(latest), F.col("_last")).alias("RecencyDays"), "Frequency", "Monetary"
+    )
+    qs = list(RFM_QUANTILES)
+    bounds = measured.agg(
+        F.percentile_approx("RecencyDays", qs, QUANTILE_ACCURACY).alias("r"),
+        F.percentile_approx("Frequency", qs, QUANTILE_ACCURACY).alias("f"),
+        F.percentile_approx(F.col("Monetary").cast("double"), qs, QUANTILE_ACCURACY).alias("m"),
+    ).first()
+
+    def above(column: str, limits) -> F.Column:
+        hits = [F.when(F.col(column) > F.lit(b), 1).otherwise(0) for b in (limits or [])]
+        total = F.lit(0)
+        for h in hits:
+            total = total + h
+        return total
+
+    scored = measured.select(
+        "CustomerKey",
+        "RecencyDays",
+        F.col("Frequency").cast("bigint").alias("Frequency"),
+        "Monetary",
+        (F.lit(5) - above("RecencyDays", bounds["r"])).cast("int").alias("RScore"),
+        (F.lit(1) + above("Frequency", bounds["f"])).cast("int").alias("FScore"),
+        (F.lit(1) + above("Monetary", [float(x) for x in bounds["m"] or []])).cast("int").alias("MScore"),
+    )
+    names = sized_broadcast(w.table("DW_DimCustomer").select("CustomerKey", "FullName"), w.rows("DW_DimCustomer"))
+    segment = F.concat(F.col("RScore").cast("string"), F.col("FScore").cast("string"), F.col("MScore").cast("string"))
+    return scored.join(names, "CustomerKey").select(
+        "CustomerKey", "FullName", "RecencyDays", "Frequency", "Monetary", "RScore", "FScore", "MScore",
+        segment.alias("Segment"),
+    ).orderBy("CustomerKey")

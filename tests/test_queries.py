@@ -197,3 +197,29 @@ def test_late_line_outcome_summary_matches_brute_force(spark, extracts):
         expected[outcome] = (lines + 1, units, total)
     got = {r.Outcome: (r.Lines, r.Units, r.Amount) for r in jobs.late_line_outcome_summary(spark, extracts).collect()}
     assert got == expected
+
+
+def test_rfm_scores_match_exact_quintiles(spark, extracts):
+    store = jobs.warehouse(spark, extracts)
+    got = {r.CustomerKey: r for r in analytics.customer_rfm_segments(store).collect()}
+    fact = store.table("DW_FactSales").join(store.table("DW_DimDate"), "DateKey").collect()
+    latest = max(r.FullDate for r in fact)
+    per = {}
+    for r in fact:
+        last, orders, money = per.get(r.CustomerKey, (None, set(), decimal.Decimal("0")))
+        per[r.CustomerKey] = (max(last, r.FullDate) if last else r.FullDate, orders | {r.OrderID_Source}, money + r.SalesAmount)
+    rows = {k: ((latest - last).days, len(orders), money) for k, (last, orders, money) in per.items()}
+
+    def bounds(values):
+        values = sorted(values)
+        n = len(values)
+        return [next(v for i, v in enumerate(values, 1) if i >= q * n) for q in (0.2, 0.4, 0.6, 0.8)]
+
+    rb, fb, mb = (bounds([v[i] for v in rows.values()]) for i in range(3))
+    assert set(got) == set(rows)
+    for key, (recency, frequency, money) in rows.items():
+        r = got[key]
+        assert (r.RecencyDays, r.Frequency, r.Monetary) == (recency, frequency, money)
+        assert r.RScore == 5 - sum(recency > b for b in rb)
+        assert r.FScore == 1 + sum(frequency > b for b in fb)
+        assert r.MScore == 1 + sum(float(money) > float(b) for b in mb)
