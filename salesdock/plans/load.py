@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +51,13 @@ def audit_frame(spark: SparkSession, counts: dict[str, int], order: Iterable[str
     return spark.createDataFrame([(n, int(counts[n])) for n in order], AUDIT_SCHEMA)
 
 
-def write_operational(spark: SparkSession, source_dir: str, run: Run) -> None:
+def write_operational(spark: SparkSession, source_dir: str, run: Run, then: dict | None = None) -> None:
     """Stage, write and validate the six operational tables into `run` (not published).
 
-    All tables are written first and then validated together in one Spark job,
-    reading the written files; a violation raises before anything is published.
+    The five staged tables are written first; then the validation (one Spark job
+    over the written files), the invoices and any further independent tables in
+    `then` (name to builder) run concurrently. A violation raises before anything
+    is published.
     """
     def staged_lines() -> DataFrame:
         raw = read_extract(spark, source_dir, "order_details")
@@ -73,14 +76,17 @@ def write_operational(spark: SparkSession, source_dir: str, run: Run) -> None:
     customers, products, orders = run.table("Customers"), run.table("Products"), run.table("Orders")
     details = run.table("OrderDetails")
     staged_products = staging.stage_products(read_extract(spark, source_dir, "products"))
-    require_rules(
+    rules = (
         staging.customer_rules(customers)
         + staging.product_stock_rules(staged_products)
         + staging.product_rules(products)
         + staging.order_rules(orders, customers)
         + staging.order_detail_rules(details, orders, products)
     )
-    run.write("Invoices", staging.derive_invoices(orders, details))
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        validation = pool.submit(require_rules, rules)
+        run.write_all({"Invoices": lambda: staging.derive_invoices(orders, details), **(then or {})})
+        validation.result()
 
 
 def operational_load(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
@@ -120,6 +126,21 @@ def check_star(fact: DataFrame, dims: dict[str, DataFrame]) -> None:
     require_rules(rules)
 
 
+def dimension_builders(operational: Run | TableStore, existing: dict[str, DataFrame]) -> dict:
+    """Builders of the five dimensions from the (validated) operational tables.
+
+    The operational keys are unique, so the merges need not check source keys again.
+    """
+    ops = {name: (lambda n=name: operational.table(n)) for name in ("DataSources", "Customers", "Products", "Orders")}
+    return {
+        "DW_DimSource": lambda: star.dim_source(ops["DataSources"](), existing.get("DW_DimSource")),
+        "DW_DimCustomer": lambda: star.dim_customer(ops["Customers"](), existing.get("DW_DimCustomer"), keys_checked=True),
+        "DW_DimProduct": lambda: star.dim_product(ops["Products"](), existing.get("DW_DimProduct"), keys_checked=True),
+        "DW_DimLocation": lambda: star.dim_location(ops["Customers"](), existing.get("DW_DimLocation")),
+        "DW_DimDate": lambda: star.dim_date(ops["Orders"](), existing.get("DW_DimDate")),
+    }
+
+
 def write_warehouse(
     run: Run,
     operational: Run | TableStore,
@@ -132,20 +153,8 @@ def write_warehouse(
     """
     existing = existing or {}
     ops = {name: operational.table(name) for name in OPERATIONAL_TABLES}
-
-    # The operational tables are validated: their keys are unique, so the merges
-    # need not check the source keys again.
-    run.write_all(
-        {
-            "DW_DimSource": lambda: star.dim_source(ops["DataSources"], existing.get("DW_DimSource")),
-            "DW_DimCustomer": lambda: star.dim_customer(
-                ops["Customers"], existing.get("DW_DimCustomer"), keys_checked=True
-            ),
-            "DW_DimProduct": lambda: star.dim_product(ops["Products"], existing.get("DW_DimProduct"), keys_checked=True),
-            "DW_DimLocation": lambda: star.dim_location(ops["Customers"], existing.get("DW_DimLocation")),
-            "DW_DimDate": lambda: star.dim_date(ops["Orders"], existing.get("DW_DimDate")),
-        }
-    )
+    if not all(name in run.written for name in WAREHOUSE_TABLES if name != "DW_FactSales"):
+        run.write_all(dimension_builders(operational, existing))
 
     dims = {name: run.table(name) for name in WAREHOUSE_TABLES if name != "DW_FactSales"}
     rows = {name: operational.rows(name) for name in OPERATIONAL_TABLES}
@@ -198,7 +207,9 @@ def full_reload_run(spark: SparkSession, source_dir: str, store: TableStore) ->
     the same tables and keys. Row count per table, operational tables first.
     """
     run = store.new_run()
-    write_operational(spark, source_dir, run)
+    # An emptied warehouse: the dimensions depend only on the staged tables, so they
+    # are built while the staged tables are validated and the invoices derived.
+    write_operational(spark, source_dir, run, then=dimension_builders(run, {}))
     write_warehouse(run, run, None)
     counts = run.publish(OPERATIONAL_TABLES + WAREHOUSE_TABLES)
     return audit_frame(spark, counts, OPERATIONAL_TABLES + WAREHOUSE_TABLES)
