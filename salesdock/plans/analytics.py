@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components, star_edges
 from ..operators.joins import hot_keys, lookup_join, sized_broadcast
+from ..session import materialize
 from .reports import FACT, SUM, Tables
 
 # Relative standard deviation of the distinct-buyer sketch: 1%, so a 5% error is
@@ -105,6 +106,8 @@ def product_pair_affinity(w: Tables, min_orders: int = MIN_PAIR_ORDERS) -> DataF
         .select("o", F.col("ProductName").alias("name"))
         .distinct()
     )
+    # Written once: the basket sizes, the hot-basket scan and the pairing all read it.
+    baskets = materialize(baskets, "baskets")
     widths = baskets.groupBy("o").agg(F.count(F.lit(1)).alias("_w"))
     sized = lookup_join(baskets, widths, "o", small_rows=None, hot=hot_keys(baskets, "o", baskets.count()), spread_by=["name"])
     buckets = F.greatest(F.lit(1), F.ceil(F.col("_w") / F.lit(WIDE_BASKET))).cast("int")
