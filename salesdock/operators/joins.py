@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 MIN_HOT_ROWS = 1_000_000
+HOT_KEY_ROWS_CONF = "salesdock.hotKeyRows"
 _SALT, _BUCKETS = "_salt", "_salt_buckets"
 
 _WIDTHS = {
@@ -73,11 +74,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """Rows from which a key counts as hot: the `salesdock.hotKeyRows` setting, else 1,000,000."""
+    return int(spark.conf.get(HOT_KEY_ROWS_CONF, str(MIN_HOT_ROWS)))
+
+
 def hot_keys(
     source: DataFrame,
     key: str,
     total_rows: int,
-    min_hot_rows: int = MIN_HOT_ROWS,
+    min_hot_rows: int | None = None,
 ) -> DataFrame:
     """Keys of `source` that hold more rows than one shuffle task should take.
 
@@ -86,7 +92,8 @@ def hot_keys(
     key comes with the number of salt buckets its rows need.
     """
     spark = source.sparkSession
-    threshold = max(math.ceil(total_rows / max(shuffle_partitions(spark), 1)), min_hot_rows, 1)
+    floor = hot_key_rows(spark) if min_hot_rows is None else min_hot_rows
+    threshold = max(math.ceil(total_rows / max(shuffle_partitions(spark), 1)), floor, 1)
     counts = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     return counts.where(F.col("_n") > threshold).select(
         key, F.ceil(F.col("_n") / F.lit(threshold)).cast("int").alias(_BUCKETS)

@@ -428,8 +428,26 @@ def sales_by_product_customer_month(w: Tables) -> DataFrame:
     dates = _dim(w, "DW_DimDate", "DateKey", "Year", "Month")
     fact = w.table(FACT).select("DateKey", "ProductKey", "CustomerKey", "SalesAmount").join(dates, "DateKey")
     partial = fact.groupBy("ProductKey", "CustomerKey", "Year", "Month").agg(F.sum("SalesAmount").alias("_amount"))
-    named = partial.join(_dim(w, "DW_DimProduct", "ProductKey", "ProductName"), "ProductKey").join(
-        _dim(w, "DW_DimCustomer", "CustomerKey", "FullName"), "CustomerKey"
+    # A busy customer or product keeps many rows after this aggregate (one per
+    # partner and month), so unless the dimension is broadcast its hot keys are
+    # salted; they are found from a single fact column.
+    fact_rows = w.rows(FACT)
+    spread = [F.col("ProductKey"), F.col("CustomerKey"), F.col("Year"), F.col("Month")]
+    named = lookup_join(
+        partial,
+        w.table("DW_DimProduct").select("ProductKey", "ProductName"),
+        "ProductKey",
+        small_rows=w.rows("DW_DimProduct"),
+        hot=hot_keys(w.table(FACT).select("ProductKey"), "ProductKey", fact_rows),
+        spread_by=spread,
+    )
+    named = lookup_join(
+        named,
+        w.table("DW_DimCustomer").select("CustomerKey", "FullName"),
+        "CustomerKey",
+        small_rows=w.rows("DW_DimCustomer"),
+        hot=hot_keys(w.table(FACT).select("CustomerKey"), "CustomerKey", fact_rows),
+        spread_by=spread,
     )
     out = named.groupBy("ProductName", "FullName", "Year", "Month").agg(F.sum("_amount").cast(SUM).alias("TotalVentas"))
     return out.orderBy("Year", "Month", F.desc("TotalVentas"), "ProductName", "FullName")

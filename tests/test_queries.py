@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesdock import jobs
+from salesdock.operators.joins import hot_keys
 from salesdock.oracle import oracle_queries
 from salesdock.plans import analytics
 from salesdock.streaming import late_lines
@@ -223,3 +224,23 @@ def test_rfm_scores_match_exact_quintiles(spark, extracts):
         assert r.RScore == 5 - sum(recency > b for b in rb)
         assert r.FScore == 1 + sum(frequency > b for b in fb)
         assert r.MScore == 1 + sum(float(money) > float(b) for b in mb)
+
+
+@pytest.mark.parametrize("name", ["sales_by_product_customer_month", "sales_detail", "product_pair_affinity", "customer_identity_clusters"])
+def test_salted_joins_give_the_same_answer(spark, extracts, name):
+    expected = _canon(getattr(jobs, name)(spark, extracts).collect())
+    # No broadcasts, and a key counts as hot from a few rows on: the walk-in
+    # customer and the best-selling product are split over salt buckets.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("salesdock.hotKeyRows", "5")
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        store = jobs.warehouse(spark, extracts)
+        fact_rows = store.rows("DW_FactSales")
+        assert hot_keys(store.table("DW_FactSales"), "CustomerKey", fact_rows).count() > 0
+        got = _canon(getattr(jobs, name)(spark, extracts).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("salesdock.hotKeyRows")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == expected
