@@ -101,19 +101,25 @@ def try_read_extract(spark: SparkSession, source_dir: str, role: str) -> DataFra
     return None
 
 
+# A scan split into fewer parts than this (and than the cores) is re-chunked. Such
+# an input is small or unsplittable, so copying it is cheap next to the parallel
+# cleaning it buys; a large, well-split input is never copied.
+COARSE_SCAN_PARTITIONS = 64
+
 _SPREAD: dict[tuple[str, str], DataFrame] = {}
 _SPREAD_LOCK = threading.Lock()
 
 
 def spread(df: DataFrame, origin: str | None = None) -> DataFrame:
-    """Re-chunk an extract over all cores when its scan yields fewer partitions.
+    """Re-chunk an extract whose scan is too coarse to keep the cores busy.
 
-    A large extract delivered as one unsplittable file (one Parquet row group, a
+    An extract delivered as one unsplittable file (one Parquet row group, a
     multi-line CSV) would otherwise be cleaned by a single task: even after a
     repartition, the optimizer pushes the cleaning filters down into that one scan
-    task. So such an extract is written once, in as many files as there are cores,
-    to the shared scratch folder and read from there. When the scan is already
-    split at least that finely, as for a folder of many files, nothing changes.
+    task. So such an extract is written once, in up to `COARSE_SCAN_PARTITIONS`
+    files, to the shared scratch folder and read from there. A scan already split
+    that finely, as for a folder of many files or a large splittable file, is used
+    as it is.
     The copy of an `origin` file is made once per Spark application.
     """
     spark = df.sparkSession
@@ -122,9 +128,9 @@ def spread(df: DataFrame, origin: str | None = None) -> DataFrame:
         if key in _SPREAD:
             return _SPREAD[key]
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= min(cores, COARSE_SCAN_PARTITIONS):
         return df
-    copy = materialize(df.repartition(cores), "extracts")
+    copy = materialize(df.repartition(min(cores, COARSE_SCAN_PARTITIONS)), "extracts")
     if key:
         with _SPREAD_LOCK:
             copy = _SPREAD.setdefault(key, copy)
