@@ -78,11 +78,15 @@ def empty_extract(spark: SparkSession, role: str) -> DataFrame:
     return spark.createDataFrame([], RAW_SCHEMAS[EXTRACTS[role].schema_name])
 
 
-def try_read_extract(spark: SparkSession, source_dir: str, role: str) -> DataFrame | None:
+def try_read_extract(
+    spark: SparkSession, source_dir: str, role: str, csv_multiline: bool = True
+) -> DataFrame | None:
     """The extract of `role` in `source_dir`, or None when no file is delivered.
 
     Parquet (`<stem>.parquet`) is preferred; comma-separated text (`<stem>.csv`) is
-    read with a header, doubled-quote escapes and quoted line breaks.
+    read with a header and doubled-quote escapes, and with quoted line breaks unless
+    `csv_multiline` is off (a multi-line file cannot be split between tasks, so
+    turn it off for large files known to hold none).
     """
     extract = EXTRACTS[role]
     schema = RAW_SCHEMAS[extract.schema_name]
@@ -93,7 +97,7 @@ def try_read_extract(spark: SparkSession, source_dir: str, role: str) -> DataFra
         if "PATH_NOT_FOUND" not in str(err):
             raise
     try:
-        raw = spark.read.csv(base + ".csv", header=True, escape='"', multiLine=True, inferSchema=False)
+        raw = spark.read.csv(base + ".csv", header=True, escape='"', multiLine=csv_multiline, inferSchema=False)
         return conform_columns(raw, schema, base + ".csv")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
@@ -137,9 +141,9 @@ def spread(df: DataFrame, origin: str | None = None) -> DataFrame:
     return copy
 
 
-def read_extract(spark: SparkSession, source_dir: str, role: str) -> DataFrame:
+def read_extract(spark: SparkSession, source_dir: str, role: str, csv_multiline: bool = True) -> DataFrame:
     """The extract of `role`, or an empty table (with a warning) when it is missing."""
-    df = try_read_extract(spark, source_dir, role)
+    df = try_read_extract(spark, source_dir, role, csv_multiline)
     if df is None:
         log.warning("no %s extract found in %s; its table stays empty", EXTRACTS[role].stem, source_dir)
         return empty_extract(spark, role)
