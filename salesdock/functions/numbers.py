@@ -49,11 +49,6 @@ def parse_whole_int(c: str | Column) -> Column:
     return F.when(whole, as_decimal.cast("int"))
 
 
-def is_whole_int_text(c: str | Column) -> Column:
-    """True when a non-NULL text is a whole number within the int range."""
-    return parse_whole_int(c).isNotNull()
-
-
 def _as_integer_units(c: Column, scale: int) -> Column:
     """An exact value with at most `scale` fraction digits, times 10**scale, as decimal(38,0)."""
     return (c.cast("decimal(38,6)") * F.lit(Decimal(10) ** scale)).cast("decimal(38,0)")

@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.dates import parse_date
 from ..functions.numbers import parse_money, parse_whole_int
@@ -124,16 +123,6 @@ def type_bounds_report(
 
 # ------------------------------------------------------------- cleaning rejects
 
-REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("TableName", T.StringType(), False),
-        T.StructField("Reason", T.StringType(), False),
-        T.StructField("Row", T.StringType(), True),
-        T.StructField("Copies", T.LongType(), False),
-    ]
-)
-
-
 def classify_rejects(raw: DataFrame, table: str, entity: str) -> DataFrame:
     """Rows cleaning drops, with one reason each, in the order cleaning applies them.
 
