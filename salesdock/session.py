@@ -23,22 +23,23 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+# The temporary folder chosen for each local application that names none.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set for local sessions only when absent."""
+    """The session's shared checkpoint folder; for local sessions without one, a temporary folder."""
     sc = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not _is_local(spark):
         raise ConfigurationError(
             f"set {CHECKPOINT_CONF} to a folder shared by all executors before running this job"
         )
-    local = tempfile.mkdtemp(prefix="salesdock-checkpoint-")
-    spark.conf.set(CHECKPOINT_CONF, local)
-    sc.setCheckpointDir(local)
-    return local
+    if sc.applicationId not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="salesdock-checkpoint-")
+    return _LOCAL_ROOTS[sc.applicationId]
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:

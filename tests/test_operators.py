@@ -112,3 +112,16 @@ def test_connected_components_match_union_find(spark):
 def test_money_sum_stays_exact(spark):
     df = spark.createDataFrame([(Decimal("0.10"),)] * 1000, "m decimal(18,2)")
     assert df.agg(F.sum("m")).first()[0] == Decimal("100.00")
+
+
+def test_connected_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    from salesdock.operators import components
+
+    rounds = []
+    written = components._written
+    monkeypatch.setattr(components, "_written", lambda e: rounds.append(1) or written(e))
+    n = 300
+    edges = spark.createDataFrame([(i, i + 1) for i in range(n)], "src long, dst long")
+    got = connected_components(spark.range(n + 2), "id", edges).collect()
+    assert {r.id: r.component for r in got} == {i: 0 for i in range(n + 1)} | {n + 1: n + 1}
+    assert len(rounds) <= 12
