@@ -74,6 +74,8 @@ def share_budget(leaves: DataFrame, budget: int, weights: Mapping[tuple[str, ...
         filled = filled.select(*[F.col(c).alias(f"of_{c}") for c in path], given.alias("given"))
         same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in path]
         nodes = nodes.join(filled, same).withColumn("budget", F.col("given")).select(leaves.columns + ["budget"])
+        # Each level reads the one above several times; written, it is worked out once.
+        nodes = materialize(nodes, "mixing")
     return nodes
 
 
@@ -97,14 +99,12 @@ def mix(
         F.col(doc_id).alias("id"), *levels, F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"), leaf.alias("leaf")
     )
     rows = materialize(rows, "mixing")
-    sums = rows.groupBy("leaf", *levels).agg((F.sum("tokens") * most_epochs).alias("capacity"))
+    sums = materialize(rows.groupBy("leaf", *levels).agg((F.sum("tokens") * most_epochs).alias("capacity")), "mixing")
     total = rows.agg(F.sum("tokens")).first()[0] or 0
     budgets = share_budget(sums, int(total * share), weights, levels)
     has = F.col("capacity") / most_epochs
     whole = F.when(has > 0, F.floor(F.col("budget") / has)).otherwise(1).cast("int")
-    leaves = budgets.select("leaf", whole.alias("whole")).join(
-        budgets.select("leaf", F.when(has > 0, F.col("budget") - whole * has).otherwise(0.0).alias("rest")), "leaf"
-    )
+    leaves = budgets.withColumn("whole", whole).withColumn("rest", F.col("budget") - F.col("whole") * has)
 
     # The place of a document in the order of the last epoch.
     placed = rows.join(leaves.select("leaf", "whole"), "leaf").withColumn("order", F.xxhash64(F.lit(seed), "whole", "id"))
