@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,13 @@ from .blocks import IN_SECOND, TASK, block_pairs
 
 SHINGLE = 8
 BANDS, BAND_ROWS = 8, 3
+BAND_COLUMNS = [f"band_{i}" for i in range(BANDS)]
 SIMILARITY = 0.8
 BLOCK_ROWS = 1024
 # Characters hashed together, which bounds a task's memory.
 PIECE = 2_000_000
+# Stands for a missing id; beyond all ids.
+NO_ID = Decimal(10**19)
 # Rows that a task compares, beside its largest group.
 BUNDLE_ROWS = 20_000
 # Remainders of line hashes that tell which lines have to be read again. Their fixed number bounds
@@ -116,51 +120,61 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands[full] = band_keys(signatures([x for x in lines if x]))
             owners = pa.array(np.repeat(np.arange(part.num_rows), sizes))
             places = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
-            offsets = np.arange(0, bands.size + 1, BANDS, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("id").take(owners),
                     part.column("doc").take(owners),
                     pa.array(places),
                     pa.array(hashes, mask=~full),
-                    pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())),
+                    *[pa.array(bands[:, i]) for i in range(BANDS)],
                 ],
-                names=["id", "doc", "place", "line", "bands"],
+                names=["id", "doc", "place", "line", *BAND_COLUMNS],
             )
 
 
-def linked_lines(ids: list[int], texts: list[str], in_second: list[bool], same_block: bool) -> list[tuple[int, int]]:
-    """Links that join all lines of a task which are similar, directly or through others."""
-    sets = [shingles(t) for t in texts]
-    root = list(range(len(ids)))
+class Linker:
+    """Links similar lines, and remembers which ones are joined, directly or through others."""
 
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
+    def __init__(self) -> None:
+        self.links: list[tuple[int, int]] = []
+        self._root: dict[int, int] = {}
+        self._shingles: dict[int, set[str]] = {}
 
-    links = []
-    for i in range(len(ids)):
-        for j in range(i + 1, len(ids)):
-            if (same_block or in_second[i] != in_second[j]) and find(i) != find(j):
-                shorter, longer = sorted((len(sets[i]), len(sets[j])))
-                if shorter >= SIMILARITY * longer and jaccard(sets[i], sets[j]) >= SIMILARITY:
-                    root[find(j)] = find(i)
-                    links.append((ids[i], ids[j]))
-    return links
+    def _find(self, line: int) -> int:
+        root = self._root
+        while (above := root.setdefault(line, line)) != line:
+            root[line] = root[above]
+            line = above
+        return line
+
+    def _set(self, line: int, text: str) -> set[str]:
+        if line not in self._shingles:
+            if len(self._shingles) >= BLOCK_ROWS:
+                self._shingles.clear()
+            self._shingles[line] = shingles(text)
+        return self._shingles[line]
+
+    def compare(self, rows: list[tuple[int, str, bool]], same_block: bool) -> None:
+        """Link the similar lines of a task, given as (line, text, in the second block)."""
+        for i, (line, text, second) in enumerate(rows):
+            for other, other_text, other_second in rows[:i]:
+                if (same_block or second != other_second) and self._find(line) != self._find(other):
+                    a, b = self._set(line, text), self._set(other, other_text)
+                    if min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b)) and jaccard(a, b) >= SIMILARITY:
+                        self._root[self._find(line)] = self._find(other)
+                        self.links.append((line, other))
 
 
 def _compare(table: pa.Table) -> pa.Table:
     """The links of a bundle of tasks."""
-    links: list[tuple[int, int]] = []
-    tasks: dict[tuple, list[tuple]] = {}
-    columns = [table[c].to_pylist() for c in (*TASK, "line", "text", IN_SECOND)]
-    for group, a, b, *row in zip(*columns, strict=True):
-        tasks.setdefault((group, a, b), []).append(row)
-    for (_, a, b), rows in tasks.items():
-        links += linked_lines(*map(list, zip(*rows, strict=True)), same_block=a == b)
-    return pa.table({"src": pa.array([x for x, _ in links], pa.int64()), "dst": pa.array([y for _, y in links], pa.int64())})
+    linker = Linker()
+    tasks: dict[tuple, list[tuple[int, str, bool]]] = {}
+    columns = [table[c].to_pylist() for c in ("head", *TASK, "line", "text", IN_SECOND)]
+    for head, group, a, b, *row in zip(*columns, strict=True):
+        tasks.setdefault((head, group, a, b), []).append(tuple(row))
+    for task in sorted(tasks):
+        linker.compare(tasks[task], same_block=task[2] == task[3])
+    return pa.table({"src": pa.array([x for x, _ in linker.links], pa.int64()), "dst": pa.array([y for _, y in linker.links], pa.int64())})
 
 
 def _texts_of(marked: np.ndarray):
@@ -184,10 +198,11 @@ def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
 
     `lines` holds each different line once, with its band keys; `docs` holds the text.
     """
-    keyed = lines.select("line", F.explode("bands").alias("band")).repartition("band")
-    groups = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("line").alias("members")).where(F.col("n") > 1)
+    keyed = lines.select("line", F.explode(F.array(*BAND_COLUMNS)).alias("band")).repartition("band")
+    sums = F.count(F.lit(1)).alias("n"), F.bit_xor("line").alias("members"), F.min("line").alias("head")
+    groups = keyed.groupBy("band").agg(*sums).where(F.col("n") > 1)
     # Bands with the same members need one comparison.
-    members = keyed.join(groups, "band").select(F.xxhash64("n", "members").alias("alike"), "line").distinct()
+    members = keyed.join(groups, "band").select(F.xxhash64("n", "members").alias("alike"), "head", "line").distinct()
     members = materialize(members, "lines")
     # Line hashes are unsigned; MARKS is a power of two, so the remainder is the same.
     marks = members.select(F.pmod("line", F.lit(MARKS)).alias("mark")).distinct().toArrow()["mark"].to_numpy()
@@ -196,29 +211,33 @@ def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select("text").mapInArrow(_texts_of(marked), "line long, text string").dropDuplicates(["line"])
     tasks = block_pairs(members.join(texts, "line"), "alike", "line", BLOCK_ROWS)
     bundles = max(1, math.ceil(members.count() / BUNDLE_ROWS))
-    return tasks.groupBy(F.pmod(F.xxhash64(*TASK), F.lit(bundles)).alias("bundle")).applyInArrow(_compare, "src long, dst long")
+    # Groups with the same first line often share others too; together, these are compared once.
+    bundle = F.pmod(F.xxhash64("head", "block_a", "block_b"), F.lit(bundles)).alias("bundle")
+    return tasks.groupBy(bundle).applyInArrow(_compare, "src long, dst long")
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` without the lines that repeat an earlier one, plus `n_lines` and `n_removed`.
 
     Of equal and similar lines the first stays, by document id and place in the text. Blank
-    lines always stay. A NULL text stays NULL; a text may end up empty. Rows that agree in id and
-    text count as one document and keep the same lines.
+    lines always stay. A NULL text stays NULL; a text may end up empty. Rows with the same id count
+    as one document; those without an id come last.
     """
     doc = F.xxhash64(F.col(doc_id), F.col(text))
     read = docs.select(F.col(doc_id).alias("id"), doc.alias("doc"), F.col(text).alias("text"))
-    schema = "id long, doc long, place int, line long, bands array<long>"
-    every = materialize(read.mapInArrow(_read_lines, schema), "lines")
-    first = F.min(F.struct("id", "doc", "place")).alias("first")
-    lines = materialize(every.where(F.col("line").isNotNull()).groupBy("line").agg(first, F.first("bands").alias("bands")), "lines")
+    schema = "id long, doc long, place int, line long, " + ", ".join(f"{c} long" for c in BAND_COLUMNS)
+    # The order of lines as one number, which Spark can aggregate without sorting.
+    rank = F.coalesce(F.col("id").cast("decimal(20,0)"), F.lit(NO_ID)) * F.lit(Decimal(10**10)) + F.col("place")
+    every = materialize(read.mapInArrow(_read_lines, schema).withColumn("rank", rank.cast("decimal(38,0)")), "lines")
+    firsts = [F.min("rank").alias("first"), *[F.first(c).alias(c) for c in BAND_COLUMNS]]
+    lines = materialize(every.where(F.col("line").isNotNull()).groupBy("line").agg(*firsts), "lines")
     stars = component_stars(similar_lines(lines, read)).select(F.col("src").alias("line"), F.col("dst").alias("component"))
     # Most lines are in no component; the others get the first line of theirs.
     linked = lines.join(stars, "line", "left").select("line", "first", F.coalesce("component", "line").alias("component"))
     heads = linked.groupBy("component").agg(F.min("first").alias("head"))
-    stays = linked.join(heads, "component").select("line", "head.doc", "head.place", F.lit(True).alias("stays"))
+    stays = linked.join(heads, "component").select("line", F.col("head").alias("rank"), F.lit(True).alias("stays"))
     # A line without a match in `stays` is blank, or repeats a line of another place.
-    kept = every.select("doc", "place", "line").join(stays, ["line", "doc", "place"], "left")
+    kept = every.select("doc", "place", "line", "rank").join(stays, ["line", "rank"], "left")
     keep = F.col("line").isNull() | F.coalesce("stays", F.lit(False))
     flags = kept.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("place", keep.alias("keep")))).alias("flags"))
     whole = F.split(F.col(text), "\n", -1)
