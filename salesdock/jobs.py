@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a Spark session and the folder of raw extracts.
 
 Every function here reads the order desk's raw extracts from `source_dir` (or the
-tables Spark derives from them) and returns a DataFrame. Reports and star queries
-share one warehouse build per Spark application and extract folder (see
+tables Spark derives from them) and returns a DataFrame. Reports and the sales fact
+share one warehouse build per Spark application and delivery (see
 `plans.load.built_warehouse`), the way a data team runs one nightly load and many
 reports on its output; the load jobs themselves write into fresh stores.
 """
@@ -20,7 +20,7 @@ from .plans import analytics, load, quality, reports, staging, star
 from .schemas import OPERATIONAL_TABLES, WAREHOUSE_TABLES
 from .session import scratch_path
 from .sources import jdbc
-from .sources.raw import read_extract
+from .sources.raw import read_extract, try_read_extract
 from .sources.store import TableStore
 from .streaming import daily_revenue, late_lines
 
@@ -34,22 +34,52 @@ def _ordered(df: DataFrame, *cols: str) -> DataFrame:
     return df.orderBy(*cols)
 
 
+# Staging tables and dimensions need their own extract only, so they can be built while
+# another one is late or bad.
+
+
+def _customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.clean_customers(read_extract(spark, source_dir, "customers"))
+
+
+def _products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.clean_products(read_extract(spark, source_dir, "products"))
+
+
+def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.clean_orders(read_extract(spark, source_dir, "orders"))
+
+
+def _sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.register_sources(spark, try_read_extract(spark, source_dir, "sources"))
+
+
+def _dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A dimension as the first load builds it from its own extract."""
+    if name == "DW_DimProduct":
+        return star.dim_product(_products(spark, source_dir), keys_checked=True)
+    customers = _customers(spark, source_dir)
+    if name == "DW_DimLocation":
+        return star.dim_location(customers)
+    return star.dim_customer(customers, keys_checked=True)
+
+
 # ------------------------------------------------------------ operational tables
 
 
 def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The validated Customers table."""
-    return _ordered(warehouse(spark, source_dir).table("Customers"), "CustomerID")
+    return _ordered(_customers(spark, source_dir), "CustomerID")
 
 
 def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The validated Products table with exact prices."""
-    return _ordered(warehouse(spark, source_dir).table("Products"), "ProductID")
+    return _ordered(_products(spark, source_dir), "ProductID")
 
 
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The validated Orders table with parsed order dates."""
-    return _ordered(warehouse(spark, source_dir).table("Orders"), "OrderID")
+    return _ordered(_orders(spark, source_dir), "OrderID")
 
 
 def clean_order_details(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,7 +94,7 @@ def derive_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def register_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """The DataSources table."""
-    return _ordered(warehouse(spark, source_dir).table("DataSources"), "SourceID")
+    return _ordered(_sources(spark, source_dir), "SourceID")
 
 
 def operational_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,23 +118,23 @@ def full_reload_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ordered(warehouse(spark, source_dir).table("DW_DimSource"), "SourceID")
+    return _ordered(star.dim_source(_sources(spark, source_dir)), "SourceID")
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ordered(warehouse(spark, source_dir).table("DW_DimCustomer"), "CustomerKey")
+    return _ordered(_dimension(spark, source_dir, "DW_DimCustomer"), "CustomerKey")
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ordered(warehouse(spark, source_dir).table("DW_DimProduct"), "ProductKey")
+    return _ordered(_dimension(spark, source_dir, "DW_DimProduct"), "ProductKey")
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ordered(warehouse(spark, source_dir).table("DW_DimLocation"), "LocationKey")
+    return _ordered(_dimension(spark, source_dir, "DW_DimLocation"), "LocationKey")
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ordered(warehouse(spark, source_dir).table("DW_DimDate"), "DateKey")
+    return _ordered(star.dim_date(_orders(spark, source_dir)), "DateKey")
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,37 +145,39 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ merges
 
 
-def _merged_version(spark: SparkSession, source_dir: str, name: str, merged: DataFrame) -> DataFrame:
-    """Publish `merged` as the next version of dimension `name` in a fork of the warehouse."""
-    fork = warehouse(spark, source_dir).fork(scratch_path(spark, "merge"))
-    run = fork.new_run()
-    run.write(name, merged)
+def _published(store: TableStore, name: str, version: DataFrame) -> DataFrame:
+    """Publish the next version of table `name` and read it back."""
+    run = store.new_run()
+    run.write(name, version)
     run.publish()
-    return fork.table(name)
+    return store.table(name)
 
 
 def dim_customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the later customer delivery into the customer dimension (update, insert, never delete)."""
-    target = warehouse(spark, source_dir).table("DW_DimCustomer")
+    store = load.fresh_store(spark, "merge")
+    target = _published(store, "DW_DimCustomer", _dimension(spark, source_dir, "DW_DimCustomer"))
     delivery = staging.stage_customers(read_extract(spark, source_dir, "customer_updates"))
     merged = star.dim_customer(delivery, existing=target)
-    return _ordered(_merged_version(spark, source_dir, "DW_DimCustomer", merged), "CustomerKey")
+    return _ordered(_published(store, "DW_DimCustomer", merged), "CustomerKey")
 
 
 def dim_product_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the later catalog delivery into the product dimension."""
-    target = warehouse(spark, source_dir).table("DW_DimProduct")
+    store = load.fresh_store(spark, "merge")
+    target = _published(store, "DW_DimProduct", _dimension(spark, source_dir, "DW_DimProduct"))
     staged = staging.stage_products(read_extract(spark, source_dir, "product_updates"))
     merged = star.dim_product(staging.type_products(staged), existing=target)
-    return _ordered(_merged_version(spark, source_dir, "DW_DimProduct", merged), "ProductKey")
+    return _ordered(_published(store, "DW_DimProduct", merged), "ProductKey")
 
 
 def dim_location_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add the places of the later customer delivery to the location dimension, insert-only."""
-    target = warehouse(spark, source_dir).table("DW_DimLocation")
+    store = load.fresh_store(spark, "merge")
+    target = _published(store, "DW_DimLocation", _dimension(spark, source_dir, "DW_DimLocation"))
     delivery = staging.stage_customers(read_extract(spark, source_dir, "customer_updates"))
     merged = insert_new_only(target, star.place_rows(delivery), ["City", "Region", "Country"], "LocationKey")
-    return _ordered(_merged_version(spark, source_dir, "DW_DimLocation", merged), "LocationKey")
+    return _ordered(_published(store, "DW_DimLocation", merged), "LocationKey")
 
 
 # ------------------------------------------------------------------ streaming
@@ -431,7 +463,7 @@ def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.customer_identity_clusters(warehouse(spark, source_dir).table("Customers"))
+    return analytics.customer_identity_clusters(_customers(spark, source_dir))
 
 
 # ------------------------------------------------------------------ export

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ..operators.integrity import orphans, require_rules
 from ..schemas import OPERATIONAL_TABLES, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from ..session import scratch_path
-from ..sources.raw import read_extract, try_read_extract
+from ..sources.raw import EXTRACTS, delivery_id, read_extract, try_read_extract
 from ..sources.store import MissingTableError, Run, TableStore
 from . import staging, star
 
@@ -220,15 +220,19 @@ def fact_columns(fact: DataFrame) -> DataFrame:
     return fact.select([f.name for f in WAREHOUSE_SCHEMAS["DW_FactSales"].fields])
 
 
-_BUILT: dict[tuple[str, str], TableStore] = {}
+_BUILT: dict[tuple[str, ...], TableStore] = {}
 
 
 def built_warehouse(spark: SparkSession, source_dir: str) -> TableStore:
-    """The twelve tables built fresh from `source_dir`, once per Spark application.
+    """The twelve tables built from `source_dir`, once per Spark application and delivery.
 
-    Reports over the same extracts share one build; its cost is the load time.
+    Reports over the same extracts share one build; its cost is the load time. When a file
+    of the main delivery is replaced, the next report builds the tables anew.
     """
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    base = source_dir.rstrip("/")
+    roles = ("customers", "products", "orders", "order_details", "sources")
+    state = [delivery_id(spark, f"{base}/{EXTRACTS[role].stem}.*") for role in roles]
+    key = (spark.sparkContext.applicationId, base, *state)
     store = _BUILT.get(key)
     if store is None:
         store = TableStore(spark, scratch_path(spark, "warehouse"))

@@ -124,14 +124,6 @@ def validate_products(staged: DataFrame, products: DataFrame) -> None:
     require_rules(product_stock_rules(staged) + product_rules(products))
 
 
-def validate_orders(orders: DataFrame, customers: DataFrame) -> None:
-    require_rules(order_rules(orders, customers))
-
-
-def validate_order_details(lines: DataFrame, orders: DataFrame, products: DataFrame) -> None:
-    require_rules(order_detail_rules(lines, orders, products))
-
-
 def clean_customers(raw: DataFrame) -> DataFrame:
     """The Customers table from the raw customer extract, validated."""
     customers = stage_customers(raw)
@@ -147,20 +139,16 @@ def clean_products(raw: DataFrame) -> DataFrame:
     return products
 
 
-def clean_orders(raw: DataFrame, customers: DataFrame) -> DataFrame:
-    """The Orders table from the raw order extract, validated against Customers."""
+def clean_orders(raw: DataFrame) -> DataFrame:
+    """The Orders table from the raw order extract, with unique keys.
+
+    That each order has its customer is checked by the load, which has both tables.
+    """
     orders = stage_orders(raw)
-    validate_orders(orders, customers)
+    require_rules(_unique_rules(orders, "OrderID", "Orders"))
     return orders
 
 
-def clean_order_details(raw: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """The OrderDetails table from the raw line extract, numbered and validated."""
-    lines = number_order_lines(type_order_lines(stage_order_lines(raw)))
-    validate_order_details(lines, orders, products)
-    return lines
-
-
 def derive_invoices(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One invoice per order that has lines: the exact total of all its lines, negative
     ones included, dated on the order date; InvoiceID in ascending OrderID.

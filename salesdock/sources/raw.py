@@ -8,12 +8,12 @@ an empty table, so a load can go on without it.
 
 from __future__ import annotations
 
+import hashlib
 import logging
-import threading
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,6 +49,14 @@ class MissingColumnError(ValueError):
     """An extract lacks a column the load needs."""
 
 
+def _read_key(text: Column, name: str, origin: str) -> Column:
+    """A key delivered as text: `7` and `7.0` are 7; text that is not a whole number stops the load."""
+    number = text.try_cast("decimal(38,10)")
+    whole = F.when(number == F.floor(number), number.try_cast("bigint"))
+    message = F.concat(F.lit(f"{origin}: {name} is not a whole number: "), text)
+    return F.when(text.isNotNull(), F.coalesce(whole, F.raise_error(message).cast("bigint")))
+
+
 def conform_columns(df: DataFrame, schema: T.StructType, origin: str = "input") -> DataFrame:
     """Select the schema's columns by name, in order, with the schema's types.
 
@@ -64,7 +72,7 @@ def conform_columns(df: DataFrame, schema: T.StructType, origin: str = "input")
     for f in schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.LongType) and stored[f.name] == "string":
-            c = clean_text(c).try_cast("bigint")
+            c = _read_key(clean_text(c), f.name, origin)
         elif isinstance(f.dataType, T.StringType) and stored[f.name] != "string":
             c = c.cast("string")
         else:
@@ -110,11 +118,24 @@ def try_read_extract(
 # cleaning it buys; a large, well-split input is never copied.
 COARSE_SCAN_PARTITIONS = 64
 
-_SPREAD: dict[tuple[str, str], DataFrame] = {}
-_SPREAD_LOCK = threading.Lock()
 
+def delivery_id(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of the files that match `path`.
 
-def spread(df: DataFrame, origin: str | None = None) -> DataFrame:
+    It changes whenever a delivery is replaced or added to, and is '' where there is no file.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    seen = []
+    for match in files.globStatus(hadoop) or []:
+        found = files.listFiles(match.getPath(), True)
+        while found.hasNext():
+            f = found.next()
+            seen.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:16] if seen else ""
+
+
+def spread(df: DataFrame) -> DataFrame:
     """Re-chunk an extract whose scan is too coarse to keep the cores busy.
 
     An extract delivered as one unsplittable file (one Parquet row group, a
@@ -124,21 +145,11 @@ def spread(df: DataFrame, origin: str | None = None) -> DataFrame:
     files, to the shared scratch folder and read from there. A scan already split
     that finely, as for a folder of many files or a large splittable file, is used
     as it is.
-    The copy of an `origin` file is made once per Spark application.
     """
-    spark = df.sparkSession
-    key = (spark.sparkContext.applicationId, origin) if origin else None
-    with _SPREAD_LOCK:
-        if key in _SPREAD:
-            return _SPREAD[key]
-    cores = spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= min(cores, COARSE_SCAN_PARTITIONS):
         return df
-    copy = materialize(df.repartition(min(cores, COARSE_SCAN_PARTITIONS)), "extracts")
-    if key:
-        with _SPREAD_LOCK:
-            copy = _SPREAD.setdefault(key, copy)
-    return copy
+    return materialize(df.repartition(min(cores, COARSE_SCAN_PARTITIONS)), "extracts")
 
 
 def read_extract(spark: SparkSession, source_dir: str, role: str, csv_multiline: bool = True) -> DataFrame:
@@ -147,4 +158,4 @@ def read_extract(spark: SparkSession, source_dir: str, role: str, csv_multiline:
     if df is None:
         log.warning("no %s extract found in %s; its table stays empty", EXTRACTS[role].stem, source_dir)
         return empty_extract(spark, role)
-    return spread(df, f"{source_dir.rstrip('/')}/{EXTRACTS[role].stem}")
+    return spread(df)

@@ -12,6 +12,8 @@ table; restarting with the same state folder resumes from the last committed bat
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +25,14 @@ RESULT = "DailyRevenue"
 
 
 def fact_stream(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """One stream over the Parquet files of the given fact folders (year partitions inside)."""
-    schema = WAREHOUSE_SCHEMAS["DW_FactSales"]
-    streams = [spark.readStream.schema(schema).parquet(f"{folder}/*/*.parquet") for folder in folders]
-    union = streams[0]
-    for more in streams[1:]:
-        union = union.unionByName(more)
-    return union
+    """One stream over the Parquet files of the given fact folders (year partitions inside).
+
+    It stays one source however many folders there are, so a stream that is resumed after
+    late lines have added a folder reads the new files only.
+    """
+    shared = os.path.commonprefix(folders).rpartition("/")[0]
+    parts = ",".join(folder[len(shared) + 1 :] for folder in folders)
+    return spark.readStream.schema(WAREHOUSE_SCHEMAS["DW_FactSales"]).parquet(f"{shared}/{{{parts}}}/*/*.parquet")
 
 
 def stream_daily_revenue(spark: SparkSession, store: TableStore, state_dir: str) -> DataFrame:
