@@ -7,7 +7,7 @@ lines into components, of which the first line stays.
 
 Equal lines are compared once. Lines that agree in several bands are compared once too, and only
 lines that agree with another one have their text sent around. A large group of alike lines is
-compared block by block, and lines already linked are not compared again.
+compared block by block.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import component_stars
 from ..session import materialize
-from .blocks import IN_SECOND, TASK, block_pairs
+from .blocks import IN_SECOND, TASK, block_pairs, comparable, smallest_reachable
 
 SHINGLE = 8
 BANDS, BAND_ROWS = 8, 3
@@ -33,6 +33,8 @@ SIMILARITY = 0.8
 BLOCK_ROWS = 1024
 # Characters hashed together, which bounds a task's memory.
 PIECE = 2_000_000
+# Shingles counted at once when lines are compared.
+MATRIX_COLUMNS = 4096
 # Stands for a missing id; beyond all ids.
 NO_ID = Decimal(10**19)
 # Rows that a task compares, beside its largest group.
@@ -132,49 +134,42 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-class Linker:
-    """Links similar lines, and remembers which ones are joined, directly or through others."""
+def linked_lines(ids: list[int], texts: list[str], in_second: list[bool], same_block: bool) -> list[tuple[int, int]]:
+    """Links that join all lines of a task which are similar, directly or through others.
 
-    def __init__(self) -> None:
-        self.links: list[tuple[int, int]] = []
-        self._root: dict[int, int] = {}
-        self._shingles: dict[int, set[str]] = {}
-
-    def _find(self, line: int) -> int:
-        root = self._root
-        while (above := root.setdefault(line, line)) != line:
-            root[line] = root[above]
-            line = above
-        return line
-
-    def _set(self, line: int, text: str) -> set[str]:
-        if line not in self._shingles:
-            if len(self._shingles) >= BLOCK_ROWS:
-                self._shingles.clear()
-            self._shingles[line] = shingles(text)
-        return self._shingles[line]
-
-    def compare(self, rows: list[tuple[int, str, bool]], same_block: bool) -> None:
-        """Link the similar lines of a task, given as (line, text, in the second block)."""
-        for i, (line, text, second) in enumerate(rows):
-            for other, other_text, other_second in rows[:i]:
-                if (same_block or second != other_second) and self._find(line) != self._find(other):
-                    a, b = self._set(line, text), self._set(other, other_text)
-                    if min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b)) and jaccard(a, b) >= SIMILARITY:
-                        self._root[self._find(line)] = self._find(other)
-                        self.links.append((line, other))
+    Shingles that several lines hold are numbered, and lines become rows of a matrix over them;
+    its products with itself, a few columns at a time, count what each two lines have in common.
+    """
+    numbers: dict[str, int] = {}
+    held = [[numbers.setdefault(s, len(numbers)) for s in shingles(t)] for t in texts]
+    sizes = np.array([len(x) for x in held])
+    rows, columns = np.repeat(np.arange(len(ids)), sizes), np.concatenate(held)
+    several = np.bincount(columns) > 1
+    rows, columns = rows[several[columns]], (np.cumsum(several) - 1)[columns[several[columns]]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    common = np.zeros((len(ids), len(ids)), np.float32)
+    for start in range(0, int(several.sum()), MATRIX_COLUMNS):
+        first, last = np.searchsorted(columns, [start, start + MATRIX_COLUMNS])
+        part = np.zeros((len(ids), min(MATRIX_COLUMNS, int(several.sum()) - start)), np.float32)
+        part[rows[first:last], columns[first:last] - start] = 1
+        common += part @ part.T
+    similar = common.astype(np.float64) / (sizes[:, None] + sizes[None, :] - common) >= SIMILARITY
+    left, right = np.nonzero(comparable(np.array(in_second, bool), same_block) & similar)
+    reached = smallest_reachable(len(ids), left, right)
+    return [(ids[i], ids[reached[i]]) for i in np.flatnonzero(reached != np.arange(len(ids)))]
 
 
 def _compare(table: pa.Table) -> pa.Table:
     """The links of a bundle of tasks."""
-    linker = Linker()
-    tasks: dict[tuple, list[tuple[int, str, bool]]] = {}
-    columns = [table[c].to_pylist() for c in ("head", *TASK, "line", "text", IN_SECOND)]
-    for head, group, a, b, *row in zip(*columns, strict=True):
-        tasks.setdefault((head, group, a, b), []).append(tuple(row))
-    for task in sorted(tasks):
-        linker.compare(tasks[task], same_block=task[2] == task[3])
-    return pa.table({"src": pa.array([x for x, _ in linker.links], pa.int64()), "dst": pa.array([y for _, y in linker.links], pa.int64())})
+    links: list[tuple[int, int]] = []
+    tasks: dict[tuple, list[tuple]] = {}
+    columns = [table[c].to_pylist() for c in (*TASK, "line", "text", IN_SECOND)]
+    for group, a, b, *row in zip(*columns, strict=True):
+        tasks.setdefault((group, a, b), []).append(row)
+    for (_, a, b), rows in tasks.items():
+        links += linked_lines(*map(list, zip(*rows, strict=True)), same_block=a == b)
+    return pa.table({"src": pa.array([x for x, _ in links], pa.int64()), "dst": pa.array([y for _, y in links], pa.int64())})
 
 
 def _texts_of(marked: np.ndarray):
@@ -199,10 +194,10 @@ def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     `lines` holds each different line once, with its band keys; `docs` holds the text.
     """
     keyed = lines.select("line", F.explode(F.array(*BAND_COLUMNS)).alias("band")).repartition("band")
-    sums = F.count(F.lit(1)).alias("n"), F.bit_xor("line").alias("members"), F.min("line").alias("head")
+    sums = F.count(F.lit(1)).alias("n"), F.bit_xor("line").alias("members")
     groups = keyed.groupBy("band").agg(*sums).where(F.col("n") > 1)
     # Bands with the same members need one comparison.
-    members = keyed.join(groups, "band").select(F.xxhash64("n", "members").alias("alike"), "head", "line").distinct()
+    members = keyed.join(groups, "band").select(F.xxhash64("n", "members").alias("alike"), "line").distinct()
     members = materialize(members, "lines")
     # Line hashes are unsigned; MARKS is a power of two, so the remainder is the same.
     marks = members.select(F.pmod("line", F.lit(MARKS)).alias("mark")).distinct().toArrow()["mark"].to_numpy()
@@ -211,8 +206,7 @@ def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select("text").mapInArrow(_texts_of(marked), "line long, text string").dropDuplicates(["line"])
     tasks = block_pairs(members.join(texts, "line"), "alike", "line", BLOCK_ROWS)
     bundles = max(1, math.ceil(members.count() / BUNDLE_ROWS))
-    # Groups with the same first line often share others too; together, these are compared once.
-    bundle = F.pmod(F.xxhash64("head", "block_a", "block_b"), F.lit(bundles)).alias("bundle")
+    bundle = F.pmod(F.xxhash64(*TASK), F.lit(bundles)).alias("bundle")
     return tasks.groupBy(bundle).applyInArrow(_compare, "src long, dst long")
 
 
