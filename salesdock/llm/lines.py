@@ -59,11 +59,6 @@ def shingles(line: str) -> set[str]:
     return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
 
 
-def jaccard(a: set[str], b: set[str]) -> float:
-    common = len(a & b)
-    return common / (len(a) + len(b) - common)
-
-
 def _minima(pieces: list[str]) -> np.ndarray:
     """The least hash of each piece's shingles under each multiplier."""
     pieces = [p.ljust(SHINGLE, "\0") for p in pieces]

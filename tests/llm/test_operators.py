@@ -206,6 +206,11 @@ def test_encoding_odd_texts(spark):
     assert (got[99].token_ids, got[99].decoded) == ([], "")
 
 
+def jaccard(a, b):
+    common = len(a & b)
+    return common / (len(a) + len(b) - common)
+
+
 def test_repeated_lines(spark):
     long = "The quick brown fox jumps over the lazy dog while the band plays on and on in the old town hall"
     other = "Nothing of this sentence is like the other one, so it has to remain where it is in any case"
@@ -235,7 +240,7 @@ def test_line_removal_matches_all_pairs(spark, small, documents):
         (a, b)
         for a in range(len(texts))
         for b in range(a)
-        if min(len(sets[a]), len(sets[b])) >= 0.8 * max(len(sets[a]), len(sets[b])) and lines.jaccard(sets[a], sets[b]) >= 0.8
+        if min(len(sets[a]), len(sets[b])) >= 0.8 * max(len(sets[a]), len(sets[b])) and jaccard(sets[a], sets[b]) >= 0.8
     ]
     kept = {firsts[texts[c]] for c in set(components(len(texts), links))}
     wrong = 0
