@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .operators.merge import insert_new_only
-from .plans import analytics, load, quality, reports, staging, star
+from .plans import analytics, forecast, history, load, quality, reports, staging, star
 from .schemas import OPERATIONAL_TABLES, WAREHOUSE_TABLES
-from .session import scratch_path
+from .session import materialize, scratch_path
 from .sources import jdbc
 from .sources.raw import read_extract, try_read_extract
 from .sources.store import TableStore
@@ -207,6 +207,45 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_revenue.stream_daily_revenue(spark, fork, scratch_path(spark, "daily-revenue"))
 
 
+# ---------------------------------------------------------------- histories
+
+
+def _history(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Build and publish a history from its dated deliveries, and what they contradict beside it."""
+    if name == "Product":
+        subject, states = history.PRODUCT, history.product_states(read_extract(spark, source_dir, "product_deliveries"))
+    else:
+        subject, states = history.CUSTOMER, history.customer_states(read_extract(spark, source_dir, "customer_deliveries"))
+    clear, contradictory = history.split_contradictions(materialize(states, "history"), subject)
+    run = load.fresh_store(spark, "history").new_run()
+    run.write(f"DW_Dim{name}History", history.build_history(clear, subject))
+    run.write(f"Contradictory{name}Rows", contradictory)
+    run.publish()
+    return run.store.table(f"DW_Dim{name}History")
+
+
+def dim_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per version of a product, with the dates it was in force."""
+    return _history(spark, source_dir, "Product")
+
+
+def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per version of a customer, with the dates it was in force."""
+    return _history(spark, source_dir, "Customer")
+
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every price change of every product."""
+    return history.price_changes(dim_product_history(spark, source_dir))
+
+
+def fact_sales_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale with the product and customer version of its order date."""
+    products, customers = dim_product_history(spark, source_dir), dim_customer_history(spark, source_dir)
+    versions = history.sales_versions(warehouse(spark, source_dir), products, customers)
+    return _published(load.fresh_store(spark, "history"), "DW_FactSalesVersions", versions)
+
+
 # ------------------------------------------------------------------ quality
 
 
@@ -280,6 +319,20 @@ def cleaning_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.reject_counts(store.table("CleaningRejects"))
 
 
+def misread_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amounts written with a decimal comma, as loaded and as probably meant."""
+    found = quality.misread_amounts(read_extract(spark, source_dir, "products"), "products", "products", "Price")
+    for role in ("order_details", "late_order_details"):
+        lines = read_extract(spark, source_dir, role)
+        found = found.unionByName(quality.misread_amounts(lines, role, "order_details", "TotalPrice"))
+    return found
+
+
+def table_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of the twelve published tables against its declaration."""
+    return quality.table_column_profile(warehouse(spark, source_dir))
+
+
 def invoice_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.invoice_reconciliation(warehouse(spark, source_dir))
 
@@ -516,3 +569,8 @@ def warehouse_export_jdbc(spark: SparkSession, source_dir: str) -> DataFrame:
     url = f"jdbc:derby:memory:salesdock_{uuid.uuid4().hex[:8]};create=true"
     target = jdbc.JdbcTarget(url=url, driver="org.apache.derby.iapi.jdbc.AutoloadedDriver")
     return export_warehouse(warehouse(spark, source_dir), target).orderBy(F.col("TableName"))
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units each category will sell in the next twelve months, beside what it sold."""
+    return forecast.category_demand_forecast(warehouse(spark, source_dir))

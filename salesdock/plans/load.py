@@ -11,13 +11,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.integrity import orphans, require_rules
-from ..schemas import OPERATIONAL_TABLES, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from ..operators.integrity import orphans, require_rules, too_long
+from ..schemas import (
+    OPERATIONAL_TABLES,
+    OPTIONAL_COLUMNS,
+    TABLE_SCHEMAS,
+    TEXT_LIMITS,
+    WAREHOUSE_SCHEMAS,
+    WAREHOUSE_TABLES,
+)
 from ..session import scratch_path
 from ..sources.raw import EXTRACTS, delivery_id, read_extract, try_read_extract
 from ..sources.store import MissingTableError, Run, TableStore
@@ -51,6 +60,18 @@ def audit_frame(spark: SparkSession, counts: dict[str, int], order: Iterable[str
     return spark.createDataFrame([(n, int(counts[n])) for n in order], AUDIT_SCHEMA)
 
 
+def declaration_rules(tables: Run, names: Iterable[str]) -> list[tuple[str, DataFrame]]:
+    """A required column that is NULL, or a text over its length, in the tables of a run."""
+    rules = []
+    for name in names:
+        table = tables.table(name)
+        required = [F.col(f.name).isNull() for f in TABLE_SCHEMAS[name] if f.name not in OPTIONAL_COLUMNS]
+        rules.append((f"{name} lacks a required value", table.where(reduce(or_, required))))
+        if TEXT_LIMITS[name]:
+            rules.append((f"{name} has text over its length", too_long(table, TEXT_LIMITS[name])))
+    return rules
+
+
 def write_operational(spark: SparkSession, source_dir: str, run: Run, then: dict | None = None) -> None:
     """Stage, write and validate the six operational tables into `run` (not published).
 
@@ -82,11 +103,13 @@ def write_operational(spark: SparkSession, source_dir: str, run: Run, then: dict
         + staging.product_rules(products)
         + staging.order_rules(orders, customers)
         + staging.order_detail_rules(details, orders, products)
+        + declaration_rules(run, ("Orders", "OrderDetails", "DataSources"))
     )
     with ThreadPoolExecutor(max_workers=1) as pool:
         validation = pool.submit(require_rules, rules)
         run.write_all({"Invoices": lambda: staging.derive_invoices(orders, details), **(then or {})})
         validation.result()
+    require_rules(declaration_rules(run, ["Invoices"]))
 
 
 def operational_load(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
@@ -98,7 +121,7 @@ def operational_load(spark: SparkSession, source_dir: str, store: TableStore) ->
 
 
 def create_absent_tables(store: TableStore, names: Iterable[str] = WAREHOUSE_TABLES) -> list[str]:
-    """First-time setup: publish an empty table for every named table not yet present."""
+    """First-time setup: publish an empty table for every named table, of either half, not yet present."""
     absent = store.missing(list(names))
     if absent:
         run = store.new_run()
@@ -182,6 +205,7 @@ def write_warehouse(
         sort_within=[FACT_PARTITION, *FACT_CLUSTER],
     )
     check_star(run.table("DW_FactSales"), dims)
+    require_rules(declaration_rules(run, WAREHOUSE_TABLES))
 
 
 def warehouse_load(spark: SparkSession, store: TableStore) -> DataFrame:

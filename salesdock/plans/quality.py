@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_date
 from ..functions.numbers import parse_money, parse_whole_int
-from ..operators.cleaning import clean_text_columns
+from ..functions.text import trim_space
+from ..operators.cleaning import clean_table, clean_text_columns
 from ..operators.integrity import orphan_counts
-from ..schemas import RAW_ENTITIES, TEXT_LIMITS
+from ..schemas import OPTIONAL_COLUMNS, RAW_ENTITIES, TABLE_SCHEMAS, TEXT_LIMITS
 from . import staging
 from .reports import FACT, SUM, Tables
 
@@ -291,3 +292,61 @@ def staged_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "late_order_details": staging.stage_order_lines,
     }
     return {role: stage[role](df) for role, df in raw.items()}
+
+
+# -------------------------------------------------------------- misread amounts
+
+# Digits with separators between them that end in a comma and one or two digits.
+DECIMAL_COMMA = r"^[+-]?\d(?:[.,]*\d)*,\d{1,2}$"
+
+
+def misread_amounts(raw: DataFrame, table: str, entity: str, amount: str) -> DataFrame:
+    """Rows of an extract whose `amount` ends in a decimal comma, which the money rule drops.
+
+    LoadedAmount is what a load makes of the text, LikelyAmount what was probably meant: the
+    last comma is the decimal point, and other separators group digits.
+    """
+    cleaned = clean_table(raw, RAW_ENTITIES[entity].required)
+    plain = trim_space(F.regexp_replace(amount, "[$]", ""))
+    meant = F.replace(F.regexp_replace(plain, "[.,](?=.*,)", ""), F.lit(","), F.lit("."))
+    return cleaned.where(plain.rlike(DECIMAL_COMMA)).select(
+        F.lit(table).alias("TableName"),
+        (F.col("OrderID") if "OrderID" in raw.columns else F.lit(None).cast("bigint")).alias("OrderID"),
+        "ProductID",
+        F.col(amount).alias("AmountText"),
+        parse_money(amount).alias("LoadedAmount"),
+        meant.try_cast("decimal(18,2)").alias("LikelyAmount"),
+    )
+
+
+# --------------------------------------------------------------- column profile
+
+
+def _column_profile(df: DataFrame, table: str) -> DataFrame:
+    """One row per declared column. Equal values collapse inside each task before the shuffle."""
+    fields = TABLE_SCHEMAS[table].fields
+    pairs = [F.struct(F.lit(f.name).alias("ColumnName"), F.col(f.name).cast("string").alias("value")) for f in fields]
+    values = df.select(F.explode(F.array(*pairs)).alias("pair")).select("pair.*")
+    counted = values.groupBy("ColumnName", "value").agg(F.count(F.lit(1)).alias("n"))
+    profile = counted.groupBy("ColumnName").agg(
+        F.sum("n").alias("RowCount"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("Nulls"),
+        F.count("value").alias("DistinctValues"),
+        F.max(F.length("value")).alias("longest"),
+    )
+    declared = [(i, f.name, f.name not in OPTIONAL_COLUMNS, TEXT_LIMITS[table].get(f.name)) for i, f in enumerate(fields)]
+    columns = df.sparkSession.createDataFrame(declared, "place int, ColumnName string, Required boolean, MaxLength int")
+    # An empty table has declared columns too.
+    return columns.join(profile, "ColumnName", "left").select(
+        F.lit(table).alias("TableName"),
+        "ColumnName",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("RowCount", "Nulls", "DistinctValues")],
+        F.when(F.col("MaxLength").isNotNull(), F.col("longest")).cast("int").alias("LongestText"),
+        "Required",
+        "MaxLength",
+    )
+
+
+def table_column_profile(w: Tables) -> DataFrame:
+    """Every column of the published tables against its declaration: NULLs, values, lengths."""
+    return _union([_column_profile(w.table(name), name) for name in TABLE_SCHEMAS])

@@ -26,7 +26,7 @@ from ..operators.merge import (
     upsert_natural,
     upsert_with_surrogate,
 )
-from ..schemas import WAREHOUSE_SCHEMAS
+from ..schemas import TABLE_SCHEMAS, WAREHOUSE_SCHEMAS
 
 # The origin stamped on every fact row: the lowest SourceID of this type.
 FACT_SOURCE_TYPE = "CSV"
@@ -35,7 +35,7 @@ CUSTOMER_TYPE = "General"
 
 
 def empty_dimension(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
+    return spark.createDataFrame([], TABLE_SCHEMAS[name])
 
 
 def _existing(spark: SparkSession, name: str, existing: DataFrame | None) -> DataFrame:
@@ -49,8 +49,8 @@ def dim_source(sources: DataFrame, existing: DataFrame | None = None) -> DataFra
     return upsert_natural(_existing(spark, "DW_DimSource", existing), one_each, ["SourceID"])
 
 
-def customer_rows(customers: DataFrame) -> DataFrame:
-    """Customers in the shape of the customer dimension, without the surrogate key.
+def customer_rows(customers: DataFrame, *others: str) -> DataFrame:
+    """Customers in the shape of the customer dimension, without the surrogate key, and `others` as they are.
 
     FullName is FirstName, one space, LastName (a missing part counts as empty);
     Region is unknown, CustomerType fixed and every customer active.
@@ -65,6 +65,7 @@ def customer_rows(customers: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("Region"),
         "Country",
         F.lit(CUSTOMER_TYPE).alias("CustomerType"),
+        *others,
     )
     return apply_defaults(rows, {"IsActive": True})
 
@@ -83,13 +84,17 @@ def dim_customer(customers: DataFrame, existing: DataFrame | None = None, keys_c
     return upsert_with_surrogate(target, rows, "CustomerID_Source", "CustomerKey")
 
 
-def product_rows(products: DataFrame) -> DataFrame:
-    """Products in the shape of the product dimension: Price becomes CurrentPrice; Stock is dropped."""
+def product_rows(products: DataFrame, *others: str) -> DataFrame:
+    """Products in the shape of the product dimension: Price becomes CurrentPrice; Stock is dropped.
+
+    `others` are kept as they are.
+    """
     rows = products.select(
         F.col("ProductID").alias("ProductID_Source"),
         "ProductName",
         "Category",
         F.col("Price").cast("decimal(18,2)").alias("CurrentPrice"),
+        *others,
     )
     return apply_defaults(rows, {"IsActive": True})
 

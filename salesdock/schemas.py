@@ -54,6 +54,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Dated deliveries: the same columns with the day of the delivery.
+for _name in ("customers", "products"):
+    RAW_SCHEMAS[f"dated_{_name}"] = T.StructType([*RAW_SCHEMAS[_name], T.StructField("DeliveryDate", T.StringType())])
+
 OPERATIONAL_SCHEMAS: dict[str, T.StructType] = {
     "Customers": RAW_SCHEMAS["customers"],
     "Products": _schema(
@@ -149,19 +153,31 @@ WAREHOUSE_TABLES = (
     "DW_FactSales",
 )
 
-# Maximum text lengths in characters, per table and column.
+TABLE_SCHEMAS = OPERATIONAL_SCHEMAS | WAREHOUSE_SCHEMAS
+
+# Columns that may be NULL in any table; all others are required.
+OPTIONAL_COLUMNS = frozenset(
+    "Email Phone City Region Country CustomerType Category Stock Status Description WeekOfYear "
+    "OrderID_Source InvoiceID_Source".split()
+)
+
+# Longest text allowed per column, in characters.
+LONGEST_TEXT = {
+    "FullName": 220,
+    "ProductName": 200,
+    "Email": 150,
+    "Description": 150,
+    "Phone": 50,
+    "Status": 50,
+    "SourceType": 50,
+    "CustomerType": 50,
+    "MonthName": 20,
+}
+LONGEST_OTHER_TEXT = 100
+
 TEXT_LIMITS: dict[str, dict[str, int]] = {
-    "Customers": {
-        "FirstName": 100,
-        "LastName": 100,
-        "Email": 150,
-        "Phone": 50,
-        "City": 100,
-        "Country": 100,
-    },
-    "Products": {"ProductName": 200, "Category": 100},
-    "Orders": {"Status": 50},
-    "DataSources": {"SourceType": 50, "Description": 150},
+    table: {f.name: LONGEST_TEXT.get(f.name, LONGEST_OTHER_TEXT) for f in schema if f.dataType == T.StringType()}
+    for table, schema in TABLE_SCHEMAS.items()
 }
 
 

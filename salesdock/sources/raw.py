@@ -41,6 +41,8 @@ EXTRACTS: dict[str, Extract] = {
     "late_order_details": Extract("late_order_details", "order_details"),
     "customer_updates": Extract("shopper_updates", "customers"),
     "product_updates": Extract("product_updates", "products"),
+    "customer_deliveries": Extract("shopper_deliveries", "dated_customers"),
+    "product_deliveries": Extract("product_deliveries", "dated_products"),
     "sources": Extract("source_registry", "sources"),
 }
 
