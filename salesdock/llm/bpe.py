@@ -205,8 +205,11 @@ def decode(docs: DataFrame, definition: str, ids: str = "token_ids", output: str
     """`docs` with the text that each list of token ids stands for; NULL for a NULL list."""
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        known = vocabulary(definition)
-        return [pa.array([None if x is None else known.decode(x) for x in batch.column(ids).to_pylist()], pa.string())]
+        known, lists = vocabulary(definition), batch.column(ids)
+        # Numbers are taken from the column's buffers, one text at a time, as lists of Arrow values are slow.
+        bounds, numbers = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
+        texts = (known.decode(numbers[a:b].tolist()) for a, b in zip(bounds, bounds[1:], strict=False))
+        return [pa.array([t if there else None for t, there in zip(texts, lists.is_valid().to_pylist(), strict=True)], pa.string())]
 
     return append_columns(docs, T.StructType([T.StructField(output, T.StringType())]), compute)
 
