@@ -26,8 +26,9 @@ from ..operators.components import component_stars
 from ..session import materialize
 from .blocks import IN_SECOND, TASK, block_pairs, comparable, smallest_reachable
 
-SHINGLE = 8
-BANDS, BAND_ROWS = 8, 3
+# One changed letter touches so many shingles at most; with 5, lines of 49 characters stay similar.
+SHINGLE = 5
+BANDS, BAND_ROWS = 11, 4
 BAND_COLUMNS = [f"band_{i}" for i in range(BANDS)]
 SIMILARITY = 0.8
 BLOCK_ROWS = 1024

@@ -228,6 +228,13 @@ def test_repeated_lines(spark):
     assert lines.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_one_letter_makes_no_new_line(spark):
+    # Both lines are made up; the second has one wrong letter on purpose.
+    line = "Please read the terms of use before you sign up now"
+    docs = spark.createDataFrame([(1, line), (2, line.replace("terms", "terns"))], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in lines.remove_repeated_lines(docs).collect()} == {1: 0, 2: 1}
+
+
 def test_line_removal_matches_all_pairs(spark, small, documents):
     firsts = {}
     for i in sorted(documents):
