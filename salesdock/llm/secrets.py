@@ -34,7 +34,8 @@ PATTERNS = {
     "assign": ASSIGN,
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
-    "random": r"[A-Za-z0-9+/_=-]{20,}",
+    # An equals sign before the value ends a name; only those after it are padding.
+    "random": r"[A-Za-z0-9+/_-]{20,}={0,6}",
 }
 BASE_KINDS = ("assign", "access", "hex")
 
