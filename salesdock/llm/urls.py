@@ -34,9 +34,12 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
     `changes` has columns pattern, listed (boolean) and changed_at. `listed_to` is exclusive and
     NULL while the entry stands. Of changes at the same moment, listing wins. Changes with a NULL
-    in any column are ignored.
+    in any column are ignored. Hosts are compared in lower case, paths as they are written.
     """
-    pattern = F.regexp_replace(F.lower(F.trim("pattern")), r"^www\.|/+$", "")
+    written = F.trim("pattern")
+    listed_host = F.substring_index(written, "/", 1)
+    path = F.substr(written, F.length(listed_host) + 1)
+    pattern = F.regexp_replace(F.concat(F.lower(listed_host), path), r"^www\.|/+$", "")
     known = changes.select(pattern.alias("pattern"), "listed", "changed_at").dropna()
     moments = known.groupBy("pattern", "changed_at").agg(F.max("listed").alias("listed"))
     following = Window.partitionBy("pattern").orderBy("changed_at")

@@ -309,6 +309,14 @@ def test_sites_move_the_expectation(spark):
     assert expected[0] > 0.9 > 0.2 > expected[1]
 
 
+def test_listed_paths_keep_their_case(spark):
+    changes = spark.createDataFrame([("WWW.Mixed.example/Forum/", True, "2024-01-01")], "pattern string, listed boolean, changed_at string")
+    pages = [(1, "https://mixed.example/Forum/x", "2024-05-01"), (2, "https://mixed.example/forum/x", "2024-05-01")]
+    rows = spark.createDataFrame(pages, "page_id long, url string, fetched_at string")
+    found = {r.page_id: r.blocked_by for r in urls.filter_captures(rows, changes).collect()}
+    assert found == {1: "mixed.example/Forum", 2: None}
+
+
 def test_block_lists_apply_as_of_the_fetch(spark):
     changes = spark.createDataFrame(
         [("bad.example", True, "2024-01-10"), ("bad.example", False, "2024-02-10"), ("WWW.mixed.example/forum/", True, "2024-01-01"), (None, True, "2024-01-01")],
