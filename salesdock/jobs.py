@@ -35,7 +35,7 @@ def _ordered(df: DataFrame, *cols: str) -> DataFrame:
 
 
 # Staging tables and dimensions need their own extract only, so they can be built while
-# another one is late or bad.
+# another one is late or bad. Orders also need the customers they refer to.
 
 
 def _customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def _products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.clean_orders(read_extract(spark, source_dir, "orders"))
+    return staging.clean_orders(read_extract(spark, source_dir, "orders"), read_extract(spark, source_dir, "customers"))
 
 
 def _sources(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -139,13 +139,10 @@ def clean_products(raw: DataFrame) -> DataFrame:
     return products
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
-    """The Orders table from the raw order extract, with unique keys.
-
-    That each order has its customer is checked by the load, which has both tables.
-    """
+def clean_orders(raw: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """The Orders table from the raw order extract, with unique keys and a known customer for each order."""
     orders = stage_orders(raw)
-    require_rules(_unique_rules(orders, "OrderID", "Orders"))
+    require_rules(order_rules(orders, stage_customers(raw_customers)))
     return orders
 
 

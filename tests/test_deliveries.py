@@ -54,6 +54,13 @@ def test_staging_and_dimensions_need_their_own_extract_only(spark, delivery):
         assert getattr(jobs, name)(spark, delivery).count() > 0, name
 
 
+def test_orders_of_unknown_customers_stop_the_orders_table(spark, workdir):
+    write_csv(workdir, "shoppers", "CustomerID,FirstName,LastName,Email,Phone,City,Country\n1,Ann,Lee,,,,\n")
+    write_csv(workdir, "order_headers", "OrderID,CustomerID,OrderDate,Status\n1,1,2024-01-02,Shipped\n2,7,2024-01-02,Shipped\n")
+    with pytest.raises(Exception, match="Orders.CustomerID has no customer"):
+        jobs.clean_orders(spark, workdir).collect()
+
+
 def test_late_lines_after_a_second_delivery_and_after_a_reload(spark, delivery):
     store, state = TableStore(spark, scratch_path(spark, "test")), scratch_path(spark, "test-state")
     load.full_reload_run(spark, delivery, store)
