@@ -7,15 +7,15 @@ read once from left to right: each token takes the arc of the current state, or
 down to a state that knows the token, and adds its log-probability.
 
 The weights come from interpolated Witten-Bell smoothing. A state that was seen c times, with
-s different words after it, fails with weight s / (s + c). The number s is read off the growth
-of the vocabulary: a corpus of N tokens and V = N^b words has c^b different words in c tokens.
-So every weight follows from counts alone, and the probabilities of all words after a state
-sum to one, with one share for unknown words.
+s different words after it, fails with weight s / (s + c). The probabilities of all words after a
+state sum to one, with one share for unknown words.
 
 The automaton of a large corpus fits no single machine. Documents are cut into blocks, and each
 block gets the part of the automaton that its own texts can visit: tasks count the n-grams of
 their documents, counts are summed in buckets of n-gram hashes, and each bucket answers each
-block with the counts of the n-grams that it asked for. What is exchanged grows with the corpus.
+block with the counts of the n-grams that it asked for. The different words after each state are
+counted first, from the different n-grams of each bucket, and reach the blocks the same way. What
+is exchanged grows with the corpus.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,18 +109,73 @@ def _ask(order: int, bits: int):
     return run
 
 
+def _continuations(order: int, bits: int):
+    """From texts: the different n-grams of two words and more, each with the state that it continues."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, sizes = ngram_keys(batch.column("text").to_pylist(), order)
+            place = np.arange(len(keys[0])) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            ends = [np.flatnonzero(place >= n) for n in range(1, order)]
+            every = np.concatenate([k[at] for k, at in zip(keys[1:], ends, strict=True)])
+            states = np.concatenate([k[at - 1] for k, at in zip(keys, ends, strict=False)])
+            distinct, first = np.unique(every, return_index=True)
+            if len(distinct):
+                out = [(b, _pack(distinct[s]), _pack(states[first[s]])) for b, s in _bucket_slices(distinct, bits)]
+                types = [pa.int32(), pa.binary(), pa.binary()]
+                columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "states"])
+
+    return run
+
+
+def _joined(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
+    """Packed values of all rows, one after another."""
+    return np.concatenate([np.zeros(0, kind), *[np.frombuffer(x.as_py(), kind) for x in column]])
+
+
+def _count_followers(table: pa.Table) -> pa.Table:
+    """Of one bucket: how many of its different n-grams continue each state."""
+    _, first = np.unique(_joined(table["keys"], np.uint64), return_index=True)
+    states, followers = np.unique(_joined(table["states"], np.uint64)[first], return_counts=True)
+    return pa.table({"keys": pa.array([_pack(states)], pa.binary()), "counts": pa.array([_pack(followers.astype(np.uint32))], pa.binary())})
+
+
+def _deal_followers(bits: int):
+    """From counts of followers per state: the same, in the buckets of the states."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            states, inverse = np.unique(_joined(batch.column("keys"), np.uint64), return_inverse=True)
+            counts = np.bincount(inverse, _joined(batch.column("counts"), np.uint32), len(states)).astype(np.uint32)
+            if len(states):
+                out = [(b, None, _pack(states[s]), _pack(counts[s]), None) for b, s in _bucket_slices(states, bits)]
+                types = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+                columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", "keys", "counts", "words"])
+
+    return run
+
+
 def _answer(table: pa.Table) -> pa.Table:
-    """Of one bucket: the summed count of each n-gram, returned to each block in order of its keys."""
+    """Of one bucket: the summed count of each n-gram and of its followers, returned to each block in order of its keys.
+
+    Rows without a block hold the followers; every state with followers is an n-gram of some block.
+    """
+    of_states = table.filter(pc.is_null(table["block"]))
+    table = table.filter(pc.is_valid(table["block"]))
     keys = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
     every = np.concatenate(keys)
     counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["counts"]])
     words = np.concatenate([np.frombuffer(x.as_py(), np.bool_) for x in table["words"]])
     distinct, inverse = np.unique(every, return_inverse=True)
     totals = np.bincount(inverse, counts, len(distinct)).astype(np.int64)
+    places = np.searchsorted(distinct, _joined(of_states["keys"], np.uint64))
+    followers = np.bincount(places, _joined(of_states["counts"], np.uint32), len(distinct)).astype(np.uint32)
     is_word = np.zeros(len(distinct), bool)
     is_word[inverse[words]] = True
     block_of = np.repeat(table["block"].to_numpy(), [len(k) for k in keys])
-    blocks, answers = [], []
+    blocks, answers, follower_answers = [], [], []
     order = np.lexsort((inverse, block_of))
     # A block that several tasks asked for has some keys more than once.
     order = order[np.append(True, (np.diff(block_of[order]) != 0) | (np.diff(inverse[order]) != 0))]
@@ -127,6 +183,7 @@ def _answer(table: pa.Table) -> pa.Table:
     for part in np.split(order, starts[1:]):
         blocks.append(int(block_of[part[0]]))
         answers.append(_pack(totals[inverse[part]].astype(np.uint32)))
+        follower_answers.append(_pack(followers[inverse[part]]))
     n = len(blocks)
     first = np.arange(n) == 0
     return pa.table(
@@ -134,6 +191,7 @@ def _answer(table: pa.Table) -> pa.Table:
             "bucket": pa.array([table["bucket"][0].as_py()] * n, pa.int32()),
             "block": pa.array(blocks, pa.int64()),
             "totals": pa.array(answers, pa.binary()),
+            "followers": pa.array(follower_answers, pa.binary()),
             # The bucket's share of the corpus, on one of its rows.
             "tokens": pa.array(np.where(first, totals[is_word].sum(), 0), pa.int64()),
             "vocabulary": pa.array(np.where(first, (totals[is_word] > 0).sum(), 0), pa.int64()),
@@ -142,16 +200,18 @@ def _answer(table: pa.Table) -> pa.Table:
 
 
 class Automaton:
-    """The part of the model that a block of texts can visit: n-gram keys and their counts."""
+    """The part of the model that a block of texts can visit: n-gram keys, their counts and numbers of different followers."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, tokens: int, vocabulary: int):
-        self.keys, self.counts = keys, counts
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, followers: np.ndarray, tokens: int, vocabulary: int):
+        self.keys, self.counts, self.followers = keys, counts, followers
         self.tokens, self.vocabulary = tokens, vocabulary
-        self.growth = math.log(max(vocabulary, 1)) / math.log(tokens) if tokens > 1 else 1.0
 
     def count(self, keys: np.ndarray) -> np.ndarray:
         return self.counts[np.searchsorted(self.keys, keys)].astype(np.float64)
 
+    def count_followers(self, keys: np.ndarray) -> np.ndarray:
+        return self.followers[np.searchsorted(self.keys, keys)].astype(np.float64)
+
     def word_probability(self, seen: np.ndarray) -> np.ndarray:
         return (seen + ADDED) / (self.tokens + ADDED * (self.vocabulary + 1))
 
@@ -171,7 +231,7 @@ class Automaton:
             state = counts[at - 1]
             at, state = at[state > 0], state[state > 0]
             longer = self.count(keys[length])
-            followers = state**self.growth
+            followers = self.count_followers(keys[length - 1][at - 1])
             failure = followers / (followers + state)
             probability[at] = (1 - failure) * longer[at] / state + failure * probability[at]
             counts = longer
@@ -182,10 +242,10 @@ def _score(order: int, tokens: int, vocabulary: int):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         keys, sizes = ngram_keys(docs["text"].to_pylist(), order)
         answers = answers.sort_by("bucket")
-        counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in answers["totals"]] or [np.zeros(0, np.uint32)])
+        counts, followers = _joined(answers["totals"], np.uint32), _joined(answers["followers"], np.uint32)
         place = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         asked = np.unique(np.concatenate([k[place >= n] for n, k in enumerate(keys)]))
-        known, word, text = Automaton(asked, counts, tokens, vocabulary).traverse(keys, sizes)
+        known, word, text = Automaton(asked, counts, followers, tokens, vocabulary).traverse(keys, sizes)
         starts = np.cumsum(sizes) - sizes
         sums = [np.add.reduceat(x, starts) if len(starts) else x[:0] for x in (known.astype(np.int64), word, text)]
         return pa.table([docs["id"], docs["learned"], pa.array(sizes), *map(pa.array, sums)], names=["id", "learned", "n_tokens", "n_known", "base_score", "score"])
@@ -219,15 +279,19 @@ def score_texts(
     asked = placed.select("block", "text", "learned").mapInArrow(
         _ask(order, bits), "bucket int, block long, keys binary, counts binary, words binary"
     )
+    if order > 1:
+        continued = rows.where("learned").select("text").mapInArrow(_continuations(order, bits), "bucket int, keys binary, states binary")
+        followers = continued.groupBy("bucket").applyInArrow(_count_followers, "keys binary, counts binary")
+        asked = asked.unionByName(followers.mapInArrow(_deal_followers(bits), asked.schema))
     answers = asked.groupBy("bucket").applyInArrow(
-        _answer, "bucket int, block long, totals binary, tokens long, vocabulary long"
+        _answer, "bucket int, block long, totals binary, followers binary, tokens long, vocabulary long"
     )
     answers = materialize(answers, "ngrams")
     corpus = answers.agg(F.sum("tokens").alias("tokens"), F.sum("vocabulary").alias("vocabulary")).first()
     tokens, vocabulary = corpus.tokens or 0, corpus.vocabulary or 0
     scored = (
         placed.groupBy("block")
-        .cogroup(answers.select("bucket", "block", "totals").groupBy("block"))
+        .cogroup(answers.select("bucket", "block", "totals", "followers").groupBy("block"))
         .applyInArrow(
             _score(order, tokens, vocabulary),
             "id long, learned boolean, n_tokens long, n_known long, base_score double, score double",

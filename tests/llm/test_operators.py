@@ -65,19 +65,47 @@ def test_probabilities_after_a_state_sum_to_one(order):
     place = np.concatenate([np.arange(n) for n in sizes])
     counts = Counter(k for length, column in enumerate(keys) for k in column[place >= length].tolist())
     words = len(set(keys[0].tolist()))
+    pairs = {(keys[n - 1][at - 1], keys[n][at]) for n in range(1, order) for at in np.flatnonzero(place >= n)}
+    followers = Counter(int(state) for state, _ in pairs)
     for start in ("", "a", "b a", "c c"):
         total = 0
         # The end of a text stands for itself.
         for text in [f"{start} {w}" for w in vocabulary] + [start]:
             asked, n = ngrams.ngram_keys([text], order)
             known = np.unique(np.concatenate(asked))
-            model = ngrams.Automaton(known, np.array([counts[k] for k in known.tolist()]), int(sizes.sum()), words)
+            numbers = [np.array([c[k] for k in known.tolist()]) for c in (counts, followers)]
+            model = ngrams.Automaton(known, *numbers, int(sizes.sum()), words)
             step = len(text.split()) - (text != start)
             total += 10 ** model.traverse(asked, n)[2][len(start.split())]
             assert step >= 0
         assert total == pytest.approx(1)
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_scores_use_the_different_words_after_each_state(spark, monkeypatch, order):
+    monkeypatch.setattr(ngrams, "BLOCK_DOCUMENTS", 10)
+    # Made-up texts: "new" is nearly always followed by "york".
+    texts = ["in new york", "new york is big", "a new york a day", "new york new york", "big is a day in new shoes"] * 8
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    tokens = [[*t.split(), None] for t in texts]
+    grams = Counter(tuple(ws[i : i + n]) for doc, ws in enumerate(tokens) if doc % 5 for n in range(1, order + 1) for i in range(len(ws) - n + 1))
+    followers = Counter(g[:-1] for g in grams if len(g) > 1)
+    total, words = sum(c for g, c in grams.items() if len(g) == 1), sum(len(g) == 1 for g in grams)
+
+    def probability(state, word):
+        if not state:
+            return (grams[word,] + 0.5) / (total + 0.5 * (words + 1))
+        shorter = probability(state[1:], word)
+        if not grams[state]:
+            return shorter
+        return (grams[*state, word] + followers[state] * shorter) / (grams[state] + followers[state])
+
+    for r in ngrams.score_texts(docs, docs.doc_id % 5 != 0, order=order).collect():
+        ws = tokens[r.doc_id]
+        expected = sum(math.log10(probability(tuple(ws[max(0, i - order + 1) : i]), w)) for i, w in enumerate(ws))
+        assert r.score == pytest.approx(expected)
+
+
 def test_language_model_of_odd_tables(spark):
     schema = "doc_id long, text string, block long, learned boolean"
     docs = spark.createDataFrame([(1, None, 5, None), (None, "x y", 6, True), (3, "", None, True)], schema)
