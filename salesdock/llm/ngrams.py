@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
-ORDER = 2
+ORDER = 3
 BLOCK_DOCUMENTS = 4096
 # The added count of every word, and of the unknown one, in single-word probabilities.
 ADDED = 0.5

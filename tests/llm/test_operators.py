@@ -106,6 +106,13 @@ def test_scores_use_the_different_words_after_each_state(spark, monkeypatch, ord
         assert r.score == pytest.approx(expected)
 
 
+def test_scores_depend_on_two_words_before(spark):
+    texts = ["a b c", "d b e"] * 9 + ["a b e", "a b c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in ngrams.score_texts(docs, docs.doc_id < 18).collect()}
+    assert scores[19] > scores[18] + 0.5
+
+
 def test_language_model_of_odd_tables(spark):
     schema = "doc_id long, text string, block long, learned boolean"
     docs = spark.createDataFrame([(1, None, 5, None), (None, "x y", 6, True), (3, "", None, True)], schema)
