@@ -1,7 +1,8 @@
 """From raw documents to training tokens: junk and repetition out, sources in balance, text encoded.
 
 Each stage reads what the stage before it kept, as a written table, so a lost executor or a failed
-stage costs that stage at most.
+stage costs that stage at most. Decisions are joined to documents by a key of the row, as ids may be
+missing or repeated.
 """
 
 from __future__ import annotations
@@ -11,13 +12,21 @@ from pyspark.sql import functions as F
 
 from salesdock.llm import bpe, lines, mixing, quality, simhash
 from salesdock.llm.queries import table, tokenizer_definition
-from salesdock.session import scratch_path
+from salesdock.session import materialize, scratch_path
+
+ROW = "corpus_row"
+
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    """`docs` with a key per row, written so that every later read sees the same keys."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts."""
-    judged = quality.classify(docs, table(spark, sf_dir, "labels"))
-    return docs.join(judged.where("accepted").select("doc_id").distinct(), "doc_id", "left_semi")
+    rows = number_rows(docs)
+    judged = quality.classify(rows, table(spark, sf_dir, "labels"), carry=(ROW,))
+    return rows.join(judged.where("accepted").select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,15 +37,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One document of each group of near copies: the one with the smallest id, if any has one."""
+    rows = number_rows(docs)
+    groups = simhash.near_duplicates(rows, ROW).join(rows.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW)
+    return rows.join(groups.groupBy("component_id").agg(first).select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the target mixture, repeated as often as it reads them."""
-    mixed = mixing.mix(mixing.measure(docs)).select("doc_id", "epochs")
-    repeated = docs.join(mixed, "doc_id").withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("epochs"))))
+    rows = number_rows(docs)
+    mixed = mixing.mix(mixing.measure(rows), carry=(ROW,)).select(ROW, "epochs")
+    repeated = rows.join(mixed, ROW).withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("epochs"))))
     return repeated.select(docs.columns)
 
 

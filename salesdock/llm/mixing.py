@@ -87,16 +87,18 @@ def mix(
     levels: tuple[str, ...] = LEVELS,
     doc_id: str = "doc_id",
     seed: int = SEED,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """The documents of the mixture: their id, levels, `tokens` and `epochs`, how often each is read.
 
     The mixture has `share` times the tokens of `docs`, as far as no document is read more than
     `most_epochs` times. The document that crosses a source's budget is still read. Documents
     without tokens are read once, NULL levels are values of their own, and NULL tokens count as 0.
+    The columns `carry` are returned too.
     """
     leaf = F.xxhash64(F.to_json(F.struct(*levels)))
     rows = docs.select(
-        F.col(doc_id).alias("id"), *levels, F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"), leaf.alias("leaf")
+        F.col(doc_id).alias("id"), *levels, *carry, F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"), leaf.alias("leaf")
     )
     rows = materialize(rows, "mixing")
     sums = materialize(rows.groupBy("leaf", *levels).agg((F.sum("tokens") * most_epochs).alias("capacity")), "mixing")
@@ -114,13 +116,13 @@ def mix(
     slices = slices.withColumn("before", F.sum("held").over(so_far) - F.col("held")).join(leaves.select("leaf", "rest"), "leaf")
     located = placed.join(slices, ["leaf", "slice"])
     crossed = (F.col("before") < F.col("rest")) & (F.col("before") + F.col("held") > F.col("rest"))
-    in_slice = Window.partitionBy("leaf", "slice").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy("leaf", "slice").orderBy("order", "id", *carry).rowsBetween(Window.unboundedPreceding, 0)
     last = located.where(crossed).withColumn("ahead", F.col("before") + F.sum("tokens").over(in_slice) - F.col("tokens"))
-    columns = ["id", *levels, "tokens", "whole"]
+    columns = ["id", *levels, *carry, "tokens", "whole"]
     read = located.where(~crossed).select(*columns, (F.col("before") < F.col("rest")).cast("int").alias("more"))
     read = read.unionByName(last.select(*columns, (F.col("ahead") < F.col("rest")).cast("int").alias("more")))
     return (
         read.withColumn("epochs", F.col("whole") + F.col("more"))
         .where(F.col("epochs") > 0)
-        .select(F.col("id").alias(doc_id), *levels, "tokens", "epochs")
+        .select(F.col("id").alias(doc_id), *levels, *carry, "tokens", "epochs")
     )

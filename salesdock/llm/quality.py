@@ -103,14 +103,16 @@ def _strength(groups: DataFrame, expected: Column) -> float:
 
 
 def classify(
-    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source", part: str = "lang"
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source", part: str = "lang",
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per document: its id, `evidence`, `expected`, `quality` and `accepted`.
 
     `labels` has columns doc_id and quality (1 good, 0 not); other values are ignored. `evidence`
     is in log-odds, `expected` the share of good documents expected of the part of the site, and
     `quality` the probability that the document is good. It is accepted from 0.5 on. NULL sites
-    and parts are groups of their own, and a NULL text counts as empty.
+    and parts are groups of their own, and a NULL text counts as empty. The columns `carry` are
+    returned too.
     """
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -118,7 +120,7 @@ def classify(
 
     named = docs.select(
         F.col(doc_id).alias("id"), F.col(text).alias("text"), F.to_json(F.struct(F.col(site))).alias("site"),
-        F.to_json(F.struct(F.col(site).alias("a"), F.col(part).alias("b"))).alias("part"),
+        F.to_json(F.struct(F.col(site).alias("a"), F.col(part).alias("b"))).alias("part"), *carry,
     )
     shape = T.StructType([T.StructField("shape", T.ArrayType(T.FloatType()))])
     shapes = materialize(append_columns(named, shape, compute).drop("text"), "quality")
@@ -133,7 +135,7 @@ def classify(
     evidence = F.least(F.greatest(total, F.lit(-MOST_EVIDENCE)), F.lit(MOST_EVIDENCE))
     share = shapes.join(known, "id").agg(F.avg("good")).first()[0]
     base = min(max(share if share is not None else 0.5, 1e-3), 1 - 1e-3)
-    scored = shapes.select("id", "site", "part", evidence.alias("evidence"))
+    scored = shapes.select("id", "site", "part", *carry, evidence.alias("evidence"))
     scored = scored.withColumn("good", 1 / (1 + F.exp(-(F.col("evidence") + F.lit(float(np.log(base / (1 - base))))))))
     scored = materialize(scored, "quality")
 
@@ -149,6 +151,6 @@ def classify(
     expected = (F.col("part_good") - F.col("good") + of_parts * F.col("site_share")) / (F.col("part_n") - 1 + of_parts)
     judged = scored.join(sized_broadcast(expectations, parts.count()), "part").withColumn("expected", expected)
     quality = 1 / (1 + F.exp(-(F.col("evidence") + _log_odds(F.col("expected")))))
-    return judged.select(F.col("id").alias(doc_id), "evidence", "expected", quality.alias("quality")).withColumn(
+    return judged.select(F.col("id").alias(doc_id), *carry, "evidence", "expected", quality.alias("quality")).withColumn(
         "accepted", F.col("quality") >= 0.5
     )
