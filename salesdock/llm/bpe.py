@@ -14,14 +14,14 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .arrow import append_columns
@@ -33,8 +33,10 @@ CHUNK = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # The words of a byte-level encoding: contractions, letters, digits, other signs, white space.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NEVER = 1 << 60
-# Characters of text encoded together: what bounds the trie.
-BATCH_CHARS = 16_000_000
+# Characters of text encoded together, and encoded pieces of text kept for later texts: what
+# bounds the memory of a task.
+BATCH_CHARS = 4_000_000
+KEPT_PIECES = 800_000
 
 
 def _byte_of_sign() -> dict[str, int]:
@@ -81,6 +83,9 @@ class Vocabulary:
                     self._token.append(-1)
             self._token[state] = token
         self._apart: dict[int, bool] = {}
+        # The ids of pieces met so far, packed; both are emptied when full, which changes no result.
+        self._ids_of: dict[str, bytes] = {}
+        self._decimal = [str(i).encode() for i in range(len(self._spelled))]
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens at one end of `token` while it is built up, each with the rank of its next merge."""
@@ -159,18 +164,42 @@ class Vocabulary:
         """The token ids of each text; its special tokens count as such."""
         split = [self.special_pattern.split(t) if self.special_pattern else [t] for t in texts]
         chunks = [[c for p in parts for c in ([p] if p in self.special else CHUNK.findall(p))] for parts in split]
-        distinct = set().union(*chunks) - self.special.keys()
+        if len(self._ids_of) > KEPT_PIECES:
+            self._ids_of.clear()
+        if len(self._apart) > KEPT_PIECES:
+            self._apart.clear()
+        ids_of = self._ids_of
+        distinct = set().union(*chunks) - ids_of.keys() - self.special.keys()
         # Most chunks are one word: letters, perhaps after a space.
         several = {c: WORD.findall(c) for c in distinct if not (c.isalpha() or c[0] == " " and c[1:].isalpha())}
         distinct -= several.keys()
-        ids_of = self.encode_words(distinct.union(*several.values()))
-        ids_of |= {c: b"".join([ids_of[w] for w in words]) for c, words in several.items()}
+        words = self.encode_words(distinct.union(*several.values()))
+        ids_of |= {c: b"".join([words[w] for w in parts]) for c, parts in several.items()}
+        ids_of |= {c: words[c] for c in distinct}
         ids_of |= {t: array("i", [i]).tobytes() for t, i in self.special.items()}
         return [np.frombuffer(b"".join(map(ids_of.__getitem__, text)), np.int32) for text in chunks]
 
+    def encode_in_parts(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The token ids of each text, in order; texts are read a bounded number of characters at a time."""
+        part: list[str] = []
+        chars = 0
+        for text in texts:
+            part.append(text or "")
+            chars += len(part[-1])
+            if chars >= BATCH_CHARS:
+                yield from self.encode(part)
+                part, chars = [], 0
+        yield from self.encode(part)
+
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self._spelled.__getitem__, ids)).decode(errors="replace")
 
+    def digest(self, ids: np.ndarray) -> tuple[int, str, str]:
+        """The number of ids, and the SHA-256 digests of their decimal list and of the text decoded from them."""
+        numbers = ids.tolist()
+        decimals = b",".join(map(self._decimal.__getitem__, numbers))
+        return len(numbers), sha256(decimals).hexdigest(), sha256(self.decode(numbers).encode()).hexdigest()
+
 
 @lru_cache(maxsize=2)
 def vocabulary(definition: str) -> Vocabulary:
@@ -188,13 +217,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text", output: str = "
     """`docs` with the token ids of each whole text; a NULL text counts as empty and has none."""
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        texts = [t or "" for t in batch.column(text).to_pylist()]
-        ids, start, chars = [], 0, 0
-        for at, t in enumerate(texts, 1):
-            chars += len(t)
-            if chars >= BATCH_CHARS or at == len(texts):
-                ids += vocabulary(definition).encode(texts[start:at])
-                start, chars = at, 0
+        ids = list(vocabulary(definition).encode_in_parts(x.as_py() for x in batch.column(text)))
         offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
         return [pa.ListArray.from_arrays(offsets, np.concatenate(ids or [np.zeros(0, np.int32)]))]
 
@@ -215,11 +238,15 @@ def decode(docs: DataFrame, definition: str, ids: str = "token_ids", output: str
 
 
 def digests(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: tokens, and SHA-256 digests of its ids (in decimal, comma-joined) and of its decoded text."""
-    encoded = decode(encode(docs.select(doc_id, text), definition, text).drop(text), definition)
-    return encoded.select(
-        doc_id,
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    """Per document: tokens, and SHA-256 digests of its ids (in decimal, comma-joined) and of its decoded text.
+
+    Texts are encoded, decoded and digested in one step, so no list of ids leaves its task.
+    """
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        known = vocabulary(definition)
+        found = [known.digest(ids) for ids in known.encode_in_parts(x.as_py() for x in batch.column(text))]
+        return [pa.array([row[i] for row in found], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.string()))]
+
+    made = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()), T.StructField("decoded_sha256", T.StringType())])
+    return append_columns(docs.select(doc_id, text), made, compute).drop(text)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, impacts, lines, mixing, ngrams, pivots, quality, secrets, simhash
+from . import bpe, impacts, infill, lines, mixing, ngrams, packing, pivots, quality, secrets, simhash
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,23 @@ def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets in every document, counted by known shape and listed with their positions."""
     return secrets.summarize(secrets.find_secrets(table(spark, source_dir, "documents")))
+
+
+def infill_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document is rearranged for infilling, with digests of the result and of the text restored from it."""
+    moved = infill.rearrange(table(spark, source_dir, "documents").select("doc_id", "text")).drop("text")
+    return infill.restore(moved).select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("rearranged", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the tokens of every document go in sequences of 1024."""
+    pieces = packing.cut(table(spark, source_dir, "documents"), tokenizer_definition())
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
