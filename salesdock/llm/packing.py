@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +32,7 @@ FIT_PATTERNS = 500
 LONG_PIECES = 4
 # Token ids handed on together, which bounds a task's memory.
 PART_TOKENS = 4_000_000
-NUMBERED = T.StructType([T.StructField("packing_task", T.IntegerType()), T.StructField("packing_nth", T.LongType())])
+NUMBERING = ("packing_row", "packing_task", "packing_length", "packing_nth")
 PLACED = T.StructType([T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
 
@@ -167,26 +166,6 @@ def _usable(batch: pa.RecordBatch, length: str, size: int) -> tuple[np.ndarray,
     return fits, lengths[fits].astype(np.int64)
 
 
-def _number(length: str, size: int, kept: list[str]):
-    """Adds the task of each piece and its number there among the pieces of its length."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(size + 1, np.int64)
-        task = TaskContext.get().partitionId()
-        for batch in batches:
-            fits, lengths = _usable(batch, length, size)
-            order = np.argsort(lengths, kind="stable")
-            nth = np.zeros(len(lengths), np.int64)
-            nth[order] = np.arange(len(order)) - np.searchsorted(lengths[order], lengths[order])
-            every = np.zeros(batch.num_rows, np.int64)
-            every[fits] = nth + seen[lengths]
-            seen += np.bincount(lengths, minlength=size + 1)
-            columns = [*map(batch.column, kept), pa.array([task] * batch.num_rows, pa.int32()), pa.array(every)]
-            yield pa.RecordBatch.from_arrays(columns, [*kept, *NUMBERED.names])
-
-    return run
-
-
 def pack(pieces: DataFrame, length: str = "length", size: int = SIZE) -> DataFrame:
     """`pieces` with the `sequence_id` and `offset` at which each goes into as few sequences as possible.
 
@@ -194,23 +173,22 @@ def pack(pieces: DataFrame, length: str = "length", size: int = SIZE) -> DataFra
     that is missing, below 1 or above `size` have no place, and NULL for it. Repeated rows are
     pieces of their own. Columns of `pieces` with the names of outputs are replaced.
     """
-    replaced = {*NUMBERED.names, *PLACED.names}
-    fields = [f for f in pieces.schema if f.name.lower() not in replaced]
-    kept = [f.name for f in fields]
-    numbered = materialize(
-        pieces.select(*kept).mapInArrow(_number(length, size, kept), T.StructType(fields + NUMBERED.fields)), "packing"
-    )
-    keys = F.col(length).alias("packing_length"), "packing_task"
-    counts = numbered.where(F.col(length).between(1, size)).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    counts = materialize(counts, "packing")
+    replaced = {*NUMBERING, *PLACED.names}
+    kept = [c for c in pieces.columns if c.lower() not in replaced]
+    # Ids of rows count on within a task, and its pieces are sorted: those of one length have consecutive ids.
+    ordered = pieces.select(*kept).sortWithinPartitions(length).withColumn("packing_row", F.monotonically_increasing_id())
+    numbered = materialize(ordered.withColumn("packing_task", F.shiftright("packing_row", 33)), "packing")
+    counts = numbered.where(F.col(length).between(1, size)).groupBy(F.col(length).alias("packing_length"), "packing_task")
+    counts = materialize(counts.agg(F.count(F.lit(1)).alias("n"), F.min("packing_row").alias("first")), "packing")
     histogram = np.zeros(size + 1, np.int64)
     for row in counts.groupBy("packing_length").agg(F.sum("n").alias("n")).collect():
         histogram[row.packing_length] = row.n
     places = Places(plan(histogram, size), size)
     earlier = Window.partitionBy("packing_length").orderBy("packing_task").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("packing_length", "packing_task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    before = counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).drop("n", "first")
     same = (F.col(length) == F.col("packing_length")) & (numbered.packing_task == before.packing_task)
-    placed = numbered.join(before, same, "left").select(*kept, (F.col("packing_nth") + F.col("before")).alias("packing_nth"))
+    nth = (F.col("packing_row") + F.col("before")).alias("packing_nth")
+    placed = numbered.join(before, same, "left").select(*kept, nth)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         fits, lengths = _usable(batch, length, size)
