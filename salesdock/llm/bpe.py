@@ -36,7 +36,7 @@ NEVER = 1 << 60
 # Characters of text encoded together, and encoded pieces of text kept for later texts: what
 # bounds the memory of a task.
 BATCH_CHARS = 4_000_000
-KEPT_PIECES = 800_000
+KEPT_PIECES = 1_500_000
 
 
 def _byte_of_sign() -> dict[str, int]:
@@ -173,9 +173,8 @@ class Vocabulary:
         # Most chunks are one word: letters, perhaps after a space.
         several = {c: WORD.findall(c) for c in distinct if not (c.isalpha() or c[0] == " " and c[1:].isalpha())}
         distinct -= several.keys()
-        words = self.encode_words(distinct.union(*several.values()))
-        ids_of |= {c: b"".join([words[w] for w in parts]) for c, parts in several.items()}
-        ids_of |= {c: words[c] for c in distinct}
+        ids_of |= self.encode_words(distinct.union(*several.values()) - ids_of.keys())
+        ids_of |= {c: b"".join([ids_of[w] for w in words]) for c, words in several.items()}
         ids_of |= {t: array("i", [i]).tobytes() for t, i in self.special.items()}
         return [np.frombuffer(b"".join(map(ids_of.__getitem__, text)), np.int32) for text in chunks]
 
