@@ -5,9 +5,10 @@ short bands, and lines that agree in any band are compared by the exact Jaccard
 their shingles; at a similarity of 0.8 a pair is missed three times in a thousand. Links join
 lines into components, of which the first line stays.
 
-Equal lines are compared once. Lines that agree in several bands are compared once too, and only
-lines that agree with another one have their text sent around. A large group of alike lines is
-compared block by block.
+Equal lines are compared once. Most bands are of one line alone: a first exchange of packed keys
+finds those that two lines share, as a bitmap, and only these are grouped. Lines that agree in several
+bands are compared once, and only lines that agree with another one have their text sent around. A
+large group of alike lines is compared block by block.
 """
 
 from __future__ import annotations
@@ -38,11 +39,22 @@ PIECE = 2_000_000
 MATRIX_COLUMNS = 4096
 # Stands for a missing id; beyond all ids.
 NO_ID = Decimal(10**19)
+# Numbers that keep documents of the same id apart.
+TIES = 10**8
+# Different lines whose hashes a task remembers, so as to describe a line once.
+SEEN_LINES = 500_000
+# Bits that tell which band keys several lines share. Their fixed number bounds what each task is sent;
+# keys that share a bit by chance are grouped for nothing.
+KEY_BITS = 23
+# Lines whose band keys are held against each other in one task.
+BUCKET_LINES = 100_000
 # Rows that a task compares, beside its largest group.
 BUNDLE_ROWS = 20_000
 # Remainders of line hashes that tell which lines have to be read again. Their fixed number bounds
 # what each task is sent; lines that share one by chance are read for nothing, and left out later.
 MARKS = 1 << 20
+# Columns that join documents with what is known of their lines.
+DOC, FLAGS = "lines_of_document", "flags_of_lines"
 MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -105,7 +117,11 @@ def band_keys(found: np.ndarray) -> np.ndarray:
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per line of each document: its place, the hash of its normalised text, its band keys."""
+    """One row per line of each document: its place, and the hash of its normalised text.
+
+    Band keys are on the row where a task meets a line first, and missing on others.
+    """
+    seen: set[int] = set()
     for batch in batches:
         for at in range(0, batch.num_rows, 1024):
             part = batch.slice(at, 1024)
@@ -113,9 +129,16 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = [len(x) for x in split]
             lines = [normalize(line) for text in split for line in text]
             full = np.array([bool(x) for x in lines])
-            hashes = np.array([line_hash(x) for x in lines], np.uint64).view(np.int64)
+            hashes = [line_hash(x) for x in lines]
+            if len(seen) > SEEN_LINES:
+                seen.clear()
+            new = {h: i for i, h in enumerate(hashes) if lines[i] and h not in seen}
+            seen |= new.keys()
+            first = np.fromiter(new.values(), np.int64, len(new))
             bands = np.zeros((len(lines), BANDS), np.int64)
-            bands[full] = band_keys(signatures([x for x in lines if x]))
+            bands[first] = band_keys(signatures([lines[i] for i in first]))
+            described = np.zeros(len(lines), bool)
+            described[first] = True
             owners = pa.array(np.repeat(np.arange(part.num_rows), sizes))
             places = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
             yield pa.RecordBatch.from_arrays(
@@ -123,13 +146,85 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     part.column("id").take(owners),
                     part.column("doc").take(owners),
                     pa.array(places),
-                    pa.array(hashes, mask=~full),
-                    *[pa.array(bands[:, i]) for i in range(BANDS)],
+                    pa.array(np.array(hashes, np.uint64).view(np.int64), mask=~full),
+                    *[pa.array(bands[:, i], mask=~described) for i in range(BANDS)],
                 ],
                 names=["id", "doc", "place", "line", *BAND_COLUMNS],
             )
 
 
+def _keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """(band keys, their lines), all bands one after another."""
+    keys = np.concatenate([batch.column(c).to_numpy() for c in BAND_COLUMNS]).view(np.uint64)
+    return keys, np.tile(batch.column("line").to_numpy(), BANDS)
+
+
+def _ends_of_runs(keys: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """For each key, where its least and its greatest line are; one place, if it has one line."""
+    order = np.lexsort((lines, keys))
+    keys, lines = keys[order], lines[order]
+    first = np.append(True, keys[1:] != keys[:-1])
+    last = np.append(first[1:], True)
+    starts = np.flatnonzero(first)
+    last[last] = lines[last] != lines[starts]
+    return order[first | last]
+
+
+def _deal_keys(bits: int):
+    """From lines: their band keys, packed by the first bits. A key of many lines comes with two of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, lines = _keys_of(batch)
+            lines = lines.astype(np.uint32)
+            kept = _ends_of_runs(keys, lines) if len(keys) else np.zeros(0, np.int64)
+            keys, lines = keys[kept], lines[kept]
+            buckets, starts = np.unique(keys >> np.uint64(64 - bits), return_index=True)
+            parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)], strict=True)]
+            packed = [pa.array([x[part].tobytes() for part in parts], pa.binary()) for x in (keys, lines)]
+            yield pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int32)), *packed], ["bucket", "keys", "lines"])
+
+    return run
+
+
+def _mark_keys(bits: int):
+    """Of one bucket: a bit for each key that different lines have."""
+
+    def run(table: pa.Table) -> pa.Table:
+        keys, lines = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("lines", np.uint32)))
+        keys = np.sort(keys[_ends_of_runs(keys, lines)])
+        shared = keys[1:][keys[1:] == keys[:-1]]
+        marks = np.zeros(1 << KEY_BITS - bits, np.uint8)
+        marks[(shared >> np.uint64(64 - KEY_BITS)) & np.uint64(len(marks) - 1)] = 1
+        return pa.table({"bucket": table["bucket"][:1], "marks": pa.array([np.packbits(marks).tobytes()])})
+
+    return run
+
+
+def _marked_keys(marks: np.ndarray):
+    """From lines: (band key, line) where the key is marked."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, lines = _keys_of(batch)
+            at = (keys >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+            found = (marks[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[found].view(np.int64)), pa.array(lines[found])], ["band", "line"])
+
+    return run
+
+
+def shared_keys(described: DataFrame) -> DataFrame:
+    """The (band, line) pairs of `described` lines whose band another line has too, and a few others."""
+    count = described.count()
+    bits = min(max(3, math.ceil(math.log2(max(1, count / BUCKET_LINES)))), KEY_BITS - 3)
+    dealt = described.mapInArrow(_deal_keys(bits), "bucket int, keys binary, lines binary")
+    marks = np.zeros((1 << bits, 1 << KEY_BITS - bits - 3), np.uint8)
+    for row in dealt.groupBy("bucket").applyInArrow(_mark_keys(bits), "bucket int, marks binary").toLocalIterator():
+        marks[row.bucket] = np.frombuffer(row.marks, np.uint8)
+    return described.mapInArrow(_marked_keys(marks.ravel()), "band long, line long")
+
+
 def linked_lines(ids: list[int], texts: list[str], in_second: list[bool], same_block: bool) -> list[tuple[int, int]]:
     """Links that join all lines of a task which are similar, directly or through others.
 
@@ -187,9 +282,9 @@ def _texts_of(marked: np.ndarray):
 def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (src, dst) that join all similar lines, directly or through others.
 
-    `lines` holds each different line once, with its band keys; `docs` holds the text.
+    `lines` holds each different line with its band keys, at least once; `docs` holds the text.
     """
-    keyed = lines.select("line", F.explode(F.array(*BAND_COLUMNS)).alias("band")).repartition("band")
+    keyed = shared_keys(lines.select("line", *BAND_COLUMNS)).repartition("band").distinct()
     sums = F.count(F.lit(1)).alias("n"), F.bit_xor("line").alias("members")
     groups = keyed.groupBy("band").agg(*sums).where(F.col("n") > 1)
     # Bands with the same members need one comparison.
@@ -210,37 +305,41 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """`docs` without the lines that repeat an earlier one, plus `n_lines` and `n_removed`.
 
     Of equal and similar lines the first stays, by document id and place in the text. Blank
-    lines always stay. A NULL text stays NULL; a text may end up empty. Rows with the same id count
-    as one document; those without an id come last.
+    lines always stay. A NULL text stays NULL; a text may end up empty. Repeated rows count as one
+    document, and get the same text; different texts with the same id, or without one, are documents
+    of their own. Those without an id come last. Columns named as an output are replaced.
     """
     doc = F.xxhash64(F.col(doc_id), F.col(text))
     read = docs.select(F.col(doc_id).alias("id"), doc.alias("doc"), F.col(text).alias("text"))
     schema = "id long, doc long, place int, line long, " + ", ".join(f"{c} long" for c in BAND_COLUMNS)
+    every = materialize(read.mapInArrow(_read_lines, schema), "lines")
     # The order of lines as one number, which Spark can aggregate without sorting.
-    rank = F.coalesce(F.col("id").cast("decimal(20,0)"), F.lit(NO_ID)) * F.lit(Decimal(10**10)) + F.col("place")
-    every = materialize(read.mapInArrow(_read_lines, schema).withColumn("rank", rank.cast("decimal(38,0)")), "lines")
-    firsts = [F.min("rank").alias("first"), *[F.first(c).alias(c) for c in BAND_COLUMNS]]
-    lines = materialize(every.where(F.col("line").isNotNull()).groupBy("line").agg(*firsts), "lines")
-    stars = component_stars(similar_lines(lines, read)).select(F.col("src").alias("line"), F.col("dst").alias("component"))
+    number = F.coalesce(F.col("id").cast("decimal(20,0)"), F.lit(NO_ID)) * F.lit(Decimal(10**10)) + F.col("place")
+    rank = number.cast("decimal(30,0)") * F.lit(Decimal(TIES)) + F.pmod("doc", F.lit(TIES))
+    placed = every.select("doc", "place", "line", rank.cast("decimal(38,0)").alias("rank"))
+    lines = placed.where(F.col("line").isNotNull()).groupBy("line").agg(F.min("rank").alias("first"))
+    lines = materialize(lines, "lines")
+    described = every.where(F.col(BAND_COLUMNS[0]).isNotNull())
+    stars = component_stars(similar_lines(described, read)).select(F.col("src").alias("line"), F.col("dst").alias("component"))
     # Most lines are in no component; the others get the first line of theirs.
     linked = lines.join(stars, "line", "left").select("line", "first", F.coalesce("component", "line").alias("component"))
     heads = linked.groupBy("component").agg(F.min("first").alias("head"))
     stays = linked.join(heads, "component").select("line", F.col("head").alias("rank"), F.lit(True).alias("stays"))
     # A line without a match in `stays` is blank, or repeats a line of another place.
-    kept = every.select("doc", "place", "line", "rank").join(stays, ["line", "rank"], "left")
+    kept = placed.join(stays, ["line", "rank"], "left")
     keep = F.col("line").isNull() | F.coalesce("stays", F.lit(False))
-    flags = kept.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("place", keep.alias("keep")))).alias("flags"))
+    flags = F.array_sort(F.collect_set(F.struct("place", keep.alias("keep")))).alias(FLAGS)
+    flags = kept.groupBy(F.col("doc").alias(DOC)).agg(flags)
     whole = F.split(F.col(text), "\n", -1)
-    left = F.array_join(F.zip_with(whole, F.col("flags"), lambda line, flag: F.when(flag.keep, line)), "\n")
-    removed = F.size(F.filter("flags", lambda flag: ~flag.keep))
-    outputs = {"n_lines", "n_removed", "doc", "flags"}
-    others = [c for c in docs.columns if c.lower() not in outputs]
+    left = F.array_join(F.zip_with(whole, F.col(FLAGS), lambda line, flag: F.when(flag.keep, line)), "\n")
+    removed = F.size(F.filter(FLAGS, lambda flag: ~flag.keep))
+    others = [c for c in docs.columns if c.lower() not in ("n_lines", "n_removed")]
     return (
-        docs.select(*others, doc.alias("doc"))
-        .join(flags, "doc")
+        docs.select(*others, doc.alias(DOC))
+        .join(flags, DOC)
         .select(
             *[F.when(F.col(text).isNotNull(), left).alias(c) if c == text else c for c in others],
-            F.size("flags").cast("long").alias("n_lines"),
+            F.size(FLAGS).cast("long").alias("n_lines"),
             removed.cast("long").alias("n_removed"),
         )
     )

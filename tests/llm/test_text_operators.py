@@ -263,6 +263,23 @@ def test_repeated_lines(spark):
     assert lines.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_of_documents_with_equal_or_missing_ids(spark):
+    rows = [(None, "one line that many have\nfirst", "a", 1), (None, "one line that many have\nsecond", "b", 2)]
+    rows += [(7, "one more line for two\nthird", "c", 3), (7, "one more line for two\nfourth", "d", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, doc string, flags int").repartition(4)
+    found = lines.remove_repeated_lines(docs).collect()
+    assert sorted((r.doc, r.flags) for r in found) == [(x, y) for _, _, x, y in rows]
+    assert sum("one line" in r.text for r in found) == sum("one more line" in r.text for r in found) == 1
+    assert sorted(r.text.split("\n")[-1] for r in found) == ["first", "fourth", "second", "third"]
+
+
+def test_very_long_lines_are_described_in_pieces(monkeypatch):
+    texts = ["abcdefghij" * 30 + "xyz", "short", "k" * 200]
+    whole = lines.signatures(texts)
+    monkeypatch.setattr(lines, "PIECE", 50)
+    assert (lines.signatures(texts) == whole).all()
+
+
 def test_one_letter_makes_no_new_line(spark):
     # Both lines are made up; the second has one wrong letter on purpose.
     line = "Please read the terms of use before you sign up now"
