@@ -31,8 +31,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that repeat an earlier one; those left without text go."""
-    cleaned = lines.remove_repeated_lines(docs)
-    kept = cleaned.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    # Columns that have the names of counts of lines step aside meanwhile.
+    renamed = {c: f"corpus_{c}" for c in docs.columns if c.lower() in ("n_lines", "n_removed")}
+    cleaned = lines.remove_repeated_lines(docs.withColumnsRenamed(renamed))
+    kept = cleaned.where((F.col("n_removed") == 0) | (F.trim("text") != "")).drop("n_lines", "n_removed")
+    kept = kept.withColumnsRenamed({new: old for old, new in renamed.items()})
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -47,9 +50,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the target mixture, repeated as often as it reads them."""
     rows = number_rows(docs)
-    mixed = mixing.mix(mixing.measure(rows), carry=(ROW,)).select(ROW, "epochs")
-    repeated = rows.join(mixed, ROW).withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("epochs"))))
-    return repeated.select(docs.columns)
+    mixed = mixing.mix(mixing.measure(rows), carry=(ROW,))
+    times = F.explode(F.sequence(F.lit(1), F.col("epochs"))).alias("corpus_epoch")
+    return rows.join(mixed.select(ROW, times), ROW).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
