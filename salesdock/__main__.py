@@ -3,6 +3,7 @@
     python -m salesdock reload     --source DIR --store DIR
     python -m salesdock operational --source DIR --store DIR
     python -m salesdock warehouse  --store DIR
+    python -m salesdock refresh    --source DIR --store DIR
     python -m salesdock late-lines --source DIR --store DIR --state DIR
     python -m salesdock report NAME --store DIR --out DIR
 
@@ -18,7 +19,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from .plans import analytics, load, quality, reports
+from .plans import analytics, load, quality, refresh, reports
 from .sources.store import TableStore
 from .streaming import late_lines
 
@@ -36,7 +37,7 @@ def _report(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="salesdock", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
-    for command in ("reload", "operational", "late-lines"):
+    for command in ("reload", "operational", "refresh", "late-lines"):
         p = sub.add_parser(command)
         p.add_argument("--source", required=True)
         p.add_argument("--store", required=True)
@@ -58,6 +59,8 @@ def main(argv: list[str] | None = None) -> None:
         result = load.operational_load(spark, args.source, store)
     elif args.command == "warehouse":
         result = load.warehouse_load(spark, store)
+    elif args.command == "refresh":
+        result = refresh.delivery_refresh(spark, args.source, store)
     elif args.command == "late-lines":
         outcomes = late_lines.late_lines_incremental_load(spark, args.source, store, args.state)
         result = outcomes.groupBy("Outcome").count()

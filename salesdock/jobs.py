@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .operators.merge import insert_new_only
-from .plans import analytics, forecast, history, load, quality, reports, staging, star
+from .plans import analytics, forecast, history, load, quality, refresh, reports, staging, star
 from .schemas import OPERATIONAL_TABLES, WAREHOUSE_TABLES
 from .session import materialize, scratch_path
 from .sources import jdbc
@@ -200,6 +200,12 @@ def late_line_outcome_summary(spark: SparkSession, source_dir: str) -> DataFrame
     return late_lines.outcome_summary(late_lines.late_lines_incremental_load(spark, source_dir, fork, state))
 
 
+def delivery_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the later customer, catalog and line deliveries to all tables; what changed per table."""
+    store = warehouse(spark, source_dir).fork(scratch_path(spark, "refresh"))
+    return refresh.delivery_refresh(spark, source_dir, store)
+
+
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per order date over main and accepted late lines, kept by a streaming aggregate."""
     fork, state = _late_fork(spark, source_dir)

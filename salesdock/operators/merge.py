@@ -100,3 +100,16 @@ def insert_new_only(
     start = 1 if is_empty_literal(target) else next_key(target, surrogate_key)
     numbered = assign_surrogate_keys(new, surrogate_key, list(match_on), start=start)
     return target.select(surrogate_key, *match_on).unionByName(numbered.select(surrogate_key, *match_on))
+
+
+def changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row: the keys of `after` that `before` lacks (`Inserted`), and those whose row differs in
+    any other column of `before` (`Updated`); NULLs are equal."""
+    others = [c for c in before.columns if c != key]
+    old = before.select(F.col(key).alias("_key"), F.struct(*others).alias("_old"))
+    both = after.select(key, *others).join(old, F.col(key) == F.col("_key"), "left")
+    same = F.lit(True)
+    for c in others:
+        same = same & F.col(c).eqNullSafe(F.col(f"_old.{c}"))
+    is_new = F.col("_key").isNull()
+    return both.agg(F.count_if(is_new).alias("Inserted"), F.count_if(~is_new & ~same).alias("Updated"))

@@ -29,7 +29,7 @@ from ..schemas import (
 )
 from ..session import scratch_path
 from ..sources.raw import EXTRACTS, delivery_id, read_extract, try_read_extract
-from ..sources.store import MissingTableError, Run, TableStore
+from ..sources.store import MissingTableError, Run, TableStore, Upcoming
 from . import staging, star
 
 log = logging.getLogger(__name__)
@@ -149,7 +149,7 @@ def check_star(fact: DataFrame, dims: dict[str, DataFrame]) -> None:
     require_rules(rules)
 
 
-def dimension_builders(operational: Run | TableStore, existing: dict[str, DataFrame]) -> dict:
+def dimension_builders(operational: Run | TableStore | Upcoming, existing: dict[str, DataFrame]) -> dict:
     """Builders of the five dimensions from the (validated) operational tables.
 
     The operational keys are unique, so the merges need not check source keys again.
@@ -166,7 +166,7 @@ def dimension_builders(operational: Run | TableStore, existing: dict[str, DataFr
 
 def write_warehouse(
     run: Run,
-    operational: Run | TableStore,
+    operational: Run | TableStore | Upcoming,
     existing: dict[str, DataFrame] | None,
 ) -> None:
     """Upsert the five dimensions and rebuild the fact into `run` (not published).

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,15 +90,84 @@ def empty_extract(spark: SparkSession, role: str) -> DataFrame:
     return spark.createDataFrame([], RAW_SCHEMAS[EXTRACTS[role].schema_name])
 
 
+FILE, RECORD, FIELDS = "_csv_file", "_csv_record", "_csv_fields"
+CSV_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RECORD, "columnPruning": False}
+
+
+def csv_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files at `path`, a file or a folder of files; none, if nothing is there."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hadoop):
+        return []
+    found = [f.getPath() for f in files.listStatus(hadoop) if f.isFile() and f.getLen()]
+    return sorted(str(f.toString()) for f in found if not f.getName().startswith(("_", ".")))
+
+
+def read_csv_records(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame | None:
+    """Every record of the comma-separated files at `path`, with its file; None when there is no file.
+
+    Columns are found by the header of each file, as text. A record with more or fewer fields than
+    its header has none of its values read into a column: it is kept whole, with the number of
+    fields it has too many (or, below zero, too few). A header that lacks a column of `schema` fails, naming the file.
+    """
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in csv_files(spark, path):
+        header = spark.read.csv(file, header=True, escape='"', multiLine=multiline, inferSchema=False).columns
+        if missing := [f.name for f in schema if f.name not in header]:
+            raise MissingColumnError(f"{file} lacks column(s) {', '.join(missing)}")
+        by_header.setdefault(tuple(header), []).append(file)
+    frames = []
+    for header, files in by_header.items():
+        read = spark.read.schema(csv_schema(header)).options(**CSV_OPTIONS, multiLine=multiline)
+        frames.append(fit_records(read.csv(files), header, schema))
+    return reduce(DataFrame.unionByName, frames) if frames else None
+
+
+def csv_schema(header: Sequence[str]) -> T.StructType:
+    """The columns of a header as text, and the text of a record that does not fit them."""
+    return T.StructType([T.StructField(c, T.StringType()) for c in (*header, RECORD)])
+
+
+def fit_records(read: DataFrame, header: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The `schema` columns of records read with `csv_schema`; those that don't fit the header are kept whole."""
+    whole = F.col(RECORD).isNull()
+    # Fields are counted by the commas outside quotes.
+    commas = F.regexp_replace(F.regexp_replace(RECORD, r'"([^"]|"")*"', ""), "[^,]", "")
+    columns = [F.when(whole, F.col(f.name)).alias(f.name) for f in schema]
+    # Spark reads no records for their text alone, so the text refers to a column, of which it takes nothing.
+    nothing = F.coalesce(F.substring(schema[0].name, 1, 0), F.lit(""))
+    fields = F.when(~whole, F.length(commas) + 1 - len(header)).alias(FIELDS)
+    return read.select(*columns, F.concat(RECORD, nothing).alias(RECORD), fields, F.col("_metadata.file_path").alias(FILE))
+
+
+def damaged_records(records: DataFrame) -> DataFrame:
+    """The records of `read_csv_records` that do not fit their header, as found: `File`, `Record`, `Outcome`."""
+    outcome = F.when(F.col(FIELDS) > 0, "too_many_fields").otherwise("too_few_fields")
+    return records.where(F.col(RECORD).isNotNull()).select(
+        F.col(FILE).alias("File"), F.col(RECORD).alias("Record"), outcome.alias("Outcome")
+    )
+
+
+def sound_records(records: DataFrame, stop: bool = True) -> DataFrame:
+    """The records that fit their header; the first other one stops the job, unless `stop` is off."""
+    damaged = F.col(RECORD).isNotNull()
+    if stop:
+        message = F.concat(F.col(FILE), F.lit(": a record does not have the fields of the header: "), F.col(RECORD))
+        damaged = F.when(damaged, F.raise_error(message).cast("boolean")).otherwise(F.lit(False))
+    return records.where(~damaged).drop(FILE, RECORD, FIELDS)
+
+
 def try_read_extract(
     spark: SparkSession, source_dir: str, role: str, csv_multiline: bool = True
 ) -> DataFrame | None:
     """The extract of `role` in `source_dir`, or None when no file is delivered.
 
-    Parquet (`<stem>.parquet`) is preferred; comma-separated text (`<stem>.csv`) is
-    read with a header and doubled-quote escapes, and with quoted line breaks unless
+    Parquet (`<stem>.parquet`) is preferred; comma-separated text (`<stem>.csv`, a file or a
+    folder) is read with a header and doubled-quote escapes, and with quoted line breaks unless
     `csv_multiline` is off (a multi-line file cannot be split between tasks, so
-    turn it off for large files known to hold none).
+    turn it off for large files known to hold none). A record with more or fewer fields than the
+    header stops the load.
     """
     extract = EXTRACTS[role]
     schema = RAW_SCHEMAS[extract.schema_name]
@@ -106,13 +177,8 @@ def try_read_extract(
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-    try:
-        raw = spark.read.csv(base + ".csv", header=True, escape='"', multiLine=csv_multiline, inferSchema=False)
-        return conform_columns(raw, schema, base + ".csv")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-    return None
+    records = read_csv_records(spark, base + ".csv", schema, csv_multiline)
+    return None if records is None else conform_columns(sound_records(records), schema, base + ".csv")
 
 
 # A scan split into fewer parts than this (and than the cores) is re-chunked. Such

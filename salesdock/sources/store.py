@@ -236,9 +236,26 @@ class Run:
     def rows(self, name: str) -> int:
         return self.written[name][1]
 
+    def upcoming(self) -> Upcoming:
+        """All tables as they will be once this run is published."""
+        return Upcoming(self)
+
     def publish(self, names: list[str] | tuple[str, ...] | None = None) -> dict[str, int]:
         """Make the written tables (or the named ones) the current version, all at once."""
         chosen = list(self.written) if names is None else list(names)
         entries = [(n, *self.written[n]) for n in chosen]
         self.store._publish(self.run_id, entries)
         return {n: self.written[n][1] for n in chosen}
+
+
+class Upcoming:
+    """The tables that a run has written, and the published version of all others."""
+
+    def __init__(self, run: Run):
+        self.run = run
+
+    def table(self, name: str) -> DataFrame:
+        return self.run.table(name) if name in self.run.written else self.run.store.table(name)
+
+    def rows(self, name: str) -> int:
+        return self.run.rows(name) if name in self.run.written else self.run.store.rows(name)
