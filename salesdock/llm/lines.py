@@ -6,9 +6,10 @@ their shingles; at a similarity of 0.8 a pair is missed three times in a thousan
 lines into components, of which the first line stays.
 
 Equal lines are compared once. Most bands are of one line alone: a first exchange of packed keys
-finds those that two lines share, as a bitmap, and only these are grouped. Lines that agree in several
-bands are compared once, and only lines that agree with another one have their text sent around. A
-large group of alike lines is compared block by block.
+finds those that two lines share, as a bitmap, and only these are grouped. Most lines that share a band
+are not similar, as a few bits of their whole signatures tell; only the others have their text sent
+around. Lines that agree in several bands are compared once, and a large group of alike lines is
+compared block by block.
 """
 
 from __future__ import annotations
@@ -45,7 +46,16 @@ TIES = 10**8
 SEEN_LINES = 500_000
 # Bits that tell which band keys several lines share. Their fixed number bounds what each task is sent;
 # keys that share a bit by chance are grouped for nothing.
-KEY_BITS = 23
+KEY_BITS = 26
+# Bits of a line that stand beside its band key to tell lines apart.
+LINE_BITS = 20
+# Signatures in short: four bits of each value, sixteen in a number. Of similar lines, two in a hundred
+# thousand agree in fewer values than `LIKELY`.
+SHORT_COLUMNS = [f"short_{i}" for i in range(-(-BANDS * BAND_ROWS // 16))]
+LIKELY = 24
+SHORT_SCHEMA = ", ".join(f"{c} long" for c in SHORT_COLUMNS)
+# Rows whose short signatures are compared in one task, beside its largest group.
+SHORT_ROWS = 200_000
 # Lines whose band keys are held against each other in one task.
 BUCKET_LINES = 100_000
 # Rows that a task compares, beside its largest group.
@@ -116,6 +126,24 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def shorten(found: np.ndarray) -> np.ndarray:
+    """Four bits of each value of each signature, packed."""
+    bits = np.zeros((len(found), 16 * len(SHORT_COLUMNS)), np.uint64)
+    # The lowest bits of a least hash are as good as random.
+    bits[:, : found.shape[1]] = found & np.uint32(15)
+    packed = bits.reshape(len(found), len(SHORT_COLUMNS), 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
+    return np.bitwise_or.reduce(packed, axis=2).view(np.int64)
+
+
+def agreeing_values(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many values the shortened signatures of each row of `a` and `b` agree."""
+    differ = (a ^ b).view(np.uint64)
+    differ |= differ >> np.uint64(1)
+    differ |= differ >> np.uint64(2)
+    differ &= np.uint64(0x1111111111111111)
+    return BANDS * BAND_ROWS - np.bitwise_count(differ).sum(axis=1, dtype=np.int64)
+
+
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per line of each document: its place, and the hash of its normalised text.
 
@@ -135,8 +163,9 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new = {h: i for i, h in enumerate(hashes) if lines[i] and h not in seen}
             seen |= new.keys()
             first = np.fromiter(new.values(), np.int64, len(new))
-            bands = np.zeros((len(lines), BANDS), np.int64)
-            bands[first] = band_keys(signatures([lines[i] for i in first]))
+            found = signatures([lines[i] for i in first])
+            bands = np.zeros((len(lines), BANDS + len(SHORT_COLUMNS)), np.int64)
+            bands[first] = np.column_stack([band_keys(found), shorten(found)])
             described = np.zeros(len(lines), bool)
             described[first] = True
             owners = pa.array(np.repeat(np.arange(part.num_rows), sizes))
@@ -147,42 +176,37 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     part.column("doc").take(owners),
                     pa.array(places),
                     pa.array(np.array(hashes, np.uint64).view(np.int64), mask=~full),
-                    *[pa.array(bands[:, i], mask=~described) for i in range(BANDS)],
+                    *[pa.array(column, mask=~described) for column in bands.T],
                 ],
-                names=["id", "doc", "place", "line", *BAND_COLUMNS],
+                names=["id", "doc", "place", "line", *BAND_COLUMNS, *SHORT_COLUMNS],
             )
 
 
-def _keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """(band keys, their lines), all bands one after another."""
-    keys = np.concatenate([batch.column(c).to_numpy() for c in BAND_COLUMNS]).view(np.uint64)
-    return keys, np.tile(batch.column("line").to_numpy(), BANDS)
+def _band_keys_of(batch: pa.RecordBatch) -> np.ndarray:
+    """All band keys of a batch of lines, one band after another."""
+    return np.concatenate([batch.column(c).to_numpy() for c in BAND_COLUMNS]).view(np.uint64)
 
 
-def _ends_of_runs(keys: np.ndarray, lines: np.ndarray) -> np.ndarray:
-    """For each key, where its least and its greatest line are; one place, if it has one line."""
-    order = np.lexsort((lines, keys))
-    keys, lines = keys[order], lines[order]
-    first = np.append(True, keys[1:] != keys[:-1])
-    last = np.append(first[1:], True)
-    starts = np.flatnonzero(first)
-    last[last] = lines[last] != lines[starts]
-    return order[first | last]
+def _ends_of_runs(packed: np.ndarray) -> np.ndarray:
+    """Of each key, the entries of its least and its greatest line; one entry, if it has one line."""
+    packed = np.unique(packed)
+    changes = packed[1:] >> np.uint64(LINE_BITS) != packed[:-1] >> np.uint64(LINE_BITS)
+    return packed[np.append(True, changes) | np.append(changes, True)] if len(packed) else packed
 
 
 def _deal_keys(bits: int):
-    """From lines: their band keys, packed by the first bits. A key of many lines comes with two of them."""
+    """From lines: their band keys with a few bits of the line, packed by the first bits.
+
+    A key of many lines comes with two of them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, lines = _keys_of(batch)
-            lines = lines.astype(np.uint32)
-            kept = _ends_of_runs(keys, lines) if len(keys) else np.zeros(0, np.int64)
-            keys, lines = keys[kept], lines[kept]
-            buckets, starts = np.unique(keys >> np.uint64(64 - bits), return_index=True)
-            parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)], strict=True)]
-            packed = [pa.array([x[part].tobytes() for part in parts], pa.binary()) for x in (keys, lines)]
-            yield pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int32)), *packed], ["bucket", "keys", "lines"])
+            lines = np.tile(batch.column("line").to_numpy().view(np.uint64) & np.uint64((1 << LINE_BITS) - 1), BANDS)
+            packed = _ends_of_runs(_band_keys_of(batch) >> np.uint64(LINE_BITS) << np.uint64(LINE_BITS) | lines)
+            buckets, starts = np.unique(packed >> np.uint64(64 - bits), return_index=True)
+            parts = [packed[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(packed)], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int32)), pa.array(parts, pa.binary())], ["bucket", "keys"])
 
     return run
 
@@ -191,25 +215,26 @@ def _mark_keys(bits: int):
     """Of one bucket: a bit for each key that different lines have."""
 
     def run(table: pa.Table) -> pa.Table:
-        keys, lines = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("lines", np.uint32)))
-        keys = np.sort(keys[_ends_of_runs(keys, lines)])
+        keys = _ends_of_runs(np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)) >> np.uint64(LINE_BITS)
         shared = keys[1:][keys[1:] == keys[:-1]]
         marks = np.zeros(1 << KEY_BITS - bits, np.uint8)
-        marks[(shared >> np.uint64(64 - KEY_BITS)) & np.uint64(len(marks) - 1)] = 1
+        marks[(shared >> np.uint64(64 - LINE_BITS - KEY_BITS)) & np.uint64(len(marks) - 1)] = 1
         return pa.table({"bucket": table["bucket"][:1], "marks": pa.array([np.packbits(marks).tobytes()])})
 
     return run
 
 
 def _marked_keys(marks: np.ndarray):
-    """From lines: (band key, line) where the key is marked."""
+    """From lines: (band key, line, short signature) where the key is marked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, lines = _keys_of(batch)
+            keys = _band_keys_of(batch)
             at = (keys >> np.uint64(64 - KEY_BITS)).astype(np.int64)
-            found = (marks[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[found].view(np.int64)), pa.array(lines[found])], ["band", "line"])
+            found = np.flatnonzero(marks[at >> 3] >> (7 - (at & 7)) & 1)
+            rows = pa.array(found % max(1, batch.num_rows))
+            columns = [batch.column(c).take(rows) for c in ("line", *SHORT_COLUMNS)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[found].view(np.int64)), *columns], ["band", "line", *SHORT_COLUMNS])
 
     return run
 
@@ -218,11 +243,37 @@ def shared_keys(described: DataFrame) -> DataFrame:
     """The (band, line) pairs of `described` lines whose band another line has too, and a few others."""
     count = described.count()
     bits = min(max(3, math.ceil(math.log2(max(1, count / BUCKET_LINES)))), KEY_BITS - 3)
-    dealt = described.mapInArrow(_deal_keys(bits), "bucket int, keys binary, lines binary")
+    dealt = described.mapInArrow(_deal_keys(bits), "bucket int, keys binary")
     marks = np.zeros((1 << bits, 1 << KEY_BITS - bits - 3), np.uint8)
     for row in dealt.groupBy("bucket").applyInArrow(_mark_keys(bits), "bucket int, marks binary").toLocalIterator():
         marks[row.bucket] = np.frombuffer(row.marks, np.uint8)
-    return described.mapInArrow(_marked_keys(marks.ravel()), "band long, line long")
+    return described.mapInArrow(_marked_keys(marks.ravel()), f"band long, line long, {SHORT_SCHEMA}")
+
+
+def _likely_members(table: pa.Table) -> pa.Table:
+    """Of a bundle of tasks: the (group, line) rows whose short signature is close to that of another row."""
+    _, task = np.unique(np.column_stack([table[c].to_numpy() for c in TASK]), axis=0, return_inverse=True)
+    order = np.argsort(task.ravel(), kind="stable")
+    task = task.ravel()[order]
+    short = np.column_stack([table[c].to_numpy() for c in SHORT_COLUMNS])[order]
+    second = table[IN_SECOND].to_numpy()[order]
+    one_block = (table["block_a"].to_numpy() == table["block_b"].to_numpy())[order]
+    likely = np.zeros(len(task), bool)
+    # All tasks at once: each row against the next one, then the one after that, while tasks are that long.
+    left, apart = np.arange(len(task)), 1
+    while len(left := left[left + apart < len(task)]) and len(left := left[task[left] == task[left + apart]]):
+        pairs = left[one_block[left] | (second[left] != second[left + apart])]
+        pairs = pairs[agreeing_values(short[pairs], short[pairs + apart]) >= LIKELY]
+        likely[pairs] = likely[pairs + apart] = True
+        apart += 1
+    rows = pa.array(order[likely])
+    return pa.table({"alike": table["group"].take(rows), "line": table["line"].take(rows)})
+
+
+def _in_bundles(tasks: DataFrame, bundles: int, compare, schema: str) -> DataFrame:
+    """`compare` applied to all tasks, dealt into so many bundles that are compared together."""
+    bundle = F.pmod(F.xxhash64(*TASK), F.lit(max(1, bundles))).alias("bundle")
+    return tasks.groupBy(bundle).applyInArrow(compare, schema)
 
 
 def linked_lines(ids: list[int], texts: list[str], in_second: list[bool], same_block: bool) -> list[tuple[int, int]]:
@@ -284,21 +335,24 @@ def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
 
     `lines` holds each different line with its band keys, at least once; `docs` holds the text.
     """
-    keyed = shared_keys(lines.select("line", *BAND_COLUMNS)).repartition("band").distinct()
+    keyed = shared_keys(lines.select("line", *BAND_COLUMNS, *SHORT_COLUMNS)).repartition("band")
+    keyed = keyed.dropDuplicates(["band", "line"])
     sums = F.count(F.lit(1)).alias("n"), F.bit_xor("line").alias("members")
     groups = keyed.groupBy("band").agg(*sums).where(F.col("n") > 1)
     # Bands with the same members need one comparison.
-    members = keyed.join(groups, "band").select(F.xxhash64("n", "members").alias("alike"), "line").distinct()
-    members = materialize(members, "lines")
+    alike = F.xxhash64("n", "members").alias("alike")
+    sharing = materialize(keyed.join(groups, "band").select(alike, "line", *SHORT_COLUMNS).distinct(), "lines")
+    close = _in_bundles(
+        block_pairs(sharing, "alike", "line", BLOCK_ROWS), math.ceil(sharing.count() / SHORT_ROWS), _likely_members, "alike long, line long"
+    )
+    members = materialize(close.distinct(), "lines")
     # Line hashes are unsigned; MARKS is a power of two, so the remainder is the same.
     marks = members.select(F.pmod("line", F.lit(MARKS)).alias("mark")).distinct().toArrow()["mark"].to_numpy()
     marked = np.zeros(MARKS, bool)
     marked[marks] = True
     texts = docs.select("text").mapInArrow(_texts_of(marked), "line long, text string").dropDuplicates(["line"])
     tasks = block_pairs(members.join(texts, "line"), "alike", "line", BLOCK_ROWS)
-    bundles = max(1, math.ceil(members.count() / BUNDLE_ROWS))
-    bundle = F.pmod(F.xxhash64(*TASK), F.lit(bundles)).alias("bundle")
-    return tasks.groupBy(bundle).applyInArrow(_compare, "src long, dst long")
+    return _in_bundles(tasks, math.ceil(members.count() / BUNDLE_ROWS), _compare, "src long, dst long")
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -311,7 +365,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     doc = F.xxhash64(F.col(doc_id), F.col(text))
     read = docs.select(F.col(doc_id).alias("id"), doc.alias("doc"), F.col(text).alias("text"))
-    schema = "id long, doc long, place int, line long, " + ", ".join(f"{c} long" for c in BAND_COLUMNS)
+    schema = "id long, doc long, place int, line long, " + ", ".join(f"{c} long" for c in BAND_COLUMNS + SHORT_COLUMNS)
     every = materialize(read.mapInArrow(_read_lines, schema), "lines")
     # The order of lines as one number, which Spark can aggregate without sorting.
     number = F.coalesce(F.col("id").cast("decimal(20,0)"), F.lit(NO_ID)) * F.lit(Decimal(10**10)) + F.col("place")

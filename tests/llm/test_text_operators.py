@@ -280,6 +280,17 @@ def test_very_long_lines_are_described_in_pieces(monkeypatch):
     assert (lines.signatures(texts) == whole).all()
 
 
+def test_short_signatures_tell_similar_lines_from_others():
+    draw = np.random.default_rng(3)
+    same = draw.random((20_000, lines.BANDS * lines.BAND_ROWS)) < np.array([[0.8], [0.3]]).repeat(10_000, 0)
+    a, b = draw.integers(0, 1 << 32, (2, *same.shape), np.uint32)
+    b = np.where(same, a, b)
+    found = lines.agreeing_values(lines.shorten(a), lines.shorten(b))
+    assert (found == (a & 15 == b & 15).sum(axis=1)).all()
+    assert (found[:10_000] < lines.LIKELY).mean() < 0.001
+    assert (found[10_000:] >= lines.LIKELY).mean() < 0.05
+
+
 def test_one_letter_makes_no_new_line(spark):
     # Both lines are made up; the second has one wrong letter on purpose.
     line = "Please read the terms of use before you sign up now"
