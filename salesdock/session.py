@@ -48,14 +48,24 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "salesdock", *parts, uuid.uuid4().hex])
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, made: list[str] | None = None) -> DataFrame:
     """Write `df` once as a Parquet table in the shared checkpoint folder and read it back.
 
     Later reads see exactly the rows written, even when `df` holds values that
     would differ if recomputed (partition ids, row positions), and its lineage is
-    cut. One columnar write, where an RDD checkpoint would compute `df` twice.
+    cut. One columnar write, where an RDD checkpoint would compute `df` twice. The folder
+    is added to `made`, for `discard`.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(spark: SparkSession, made: list[str]) -> None:
+    """Delete the tables that `materialize` listed in `made`, once nothing reads them any more."""
+    while made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
