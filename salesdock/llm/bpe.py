@@ -35,8 +35,8 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 NEVER = 1 << 60
 # Characters of text encoded together, and encoded pieces of text kept for later texts: what
 # bounds the memory of a task.
-BATCH_CHARS = 4_000_000
-KEPT_PIECES = 1_500_000
+BATCH_CHARS = 2_000_000
+KEPT_PIECES = 400_000
 
 
 def _byte_of_sign() -> dict[str, int]:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import component_stars
-from ..session import materialize
+from ..session import discard, materialize
 from .blocks import IN_SECOND, TASK, block_pairs, comparable, smallest_reachable
 
 # One changed letter touches so many shingles at most; with 5, lines of 49 characters stay similar.
@@ -330,10 +330,11 @@ def _texts_of(marked: np.ndarray):
     return run
 
 
-def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
+def similar_lines(lines: DataFrame, docs: DataFrame, made: list[str]) -> DataFrame:
     """Links (src, dst) that join all similar lines, directly or through others.
 
     `lines` holds each different line with its band keys, at least once; `docs` holds the text.
+    The tables that the links are worked out from are added to `made`.
     """
     keyed = shared_keys(lines.select("line", *BAND_COLUMNS, *SHORT_COLUMNS)).repartition("band")
     keyed = keyed.dropDuplicates(["band", "line"])
@@ -341,11 +342,11 @@ def similar_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     groups = keyed.groupBy("band").agg(*sums).where(F.col("n") > 1)
     # Bands with the same members need one comparison.
     alike = F.xxhash64("n", "members").alias("alike")
-    sharing = materialize(keyed.join(groups, "band").select(alike, "line", *SHORT_COLUMNS).distinct(), "lines")
+    sharing = materialize(keyed.join(groups, "band").select(alike, "line", *SHORT_COLUMNS).distinct(), "lines", made)
     close = _in_bundles(
         block_pairs(sharing, "alike", "line", BLOCK_ROWS), math.ceil(sharing.count() / SHORT_ROWS), _likely_members, "alike long, line long"
     )
-    members = materialize(close.distinct(), "lines")
+    members = materialize(close.distinct(), "lines", made)
     # Line hashes are unsigned; MARKS is a power of two, so the remainder is the same.
     marks = members.select(F.pmod("line", F.lit(MARKS)).alias("mark")).distinct().toArrow()["mark"].to_numpy()
     marked = np.zeros(MARKS, bool)
@@ -366,15 +367,19 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     doc = F.xxhash64(F.col(doc_id), F.col(text))
     read = docs.select(F.col(doc_id).alias("id"), doc.alias("doc"), F.col(text).alias("text"))
     schema = "id long, doc long, place int, line long, " + ", ".join(f"{c} long" for c in BAND_COLUMNS + SHORT_COLUMNS)
-    every = materialize(read.mapInArrow(_read_lines, schema), "lines")
+    made: list[str] = []
+    described = materialize(read.mapInArrow(_read_lines, schema), "lines", made)
+    every = materialize(described.select("id", "doc", "place", "line"), "lines")
     # The order of lines as one number, which Spark can aggregate without sorting.
     number = F.coalesce(F.col("id").cast("decimal(20,0)"), F.lit(NO_ID)) * F.lit(Decimal(10**10)) + F.col("place")
     rank = number.cast("decimal(30,0)") * F.lit(Decimal(TIES)) + F.pmod("doc", F.lit(TIES))
     placed = every.select("doc", "place", "line", rank.cast("decimal(38,0)").alias("rank"))
     lines = placed.where(F.col("line").isNotNull()).groupBy("line").agg(F.min("rank").alias("first"))
     lines = materialize(lines, "lines")
-    described = every.where(F.col(BAND_COLUMNS[0]).isNotNull())
-    stars = component_stars(similar_lines(described, read)).select(F.col("src").alias("line"), F.col("dst").alias("component"))
+    described = described.where(F.col(BAND_COLUMNS[0]).isNotNull())
+    # Components are written before they are returned; what they were found with can go.
+    stars = component_stars(similar_lines(described, read, made)).select(F.col("src").alias("line"), F.col("dst").alias("component"))
+    discard(docs.sparkSession, made)
     # Most lines are in no component; the others get the first line of theirs.
     linked = lines.join(stars, "line", "left").select("line", "first", F.coalesce("component", "line").alias("component"))
     heads = linked.groupBy("component").agg(F.min("first").alias("head"))
