@@ -36,7 +36,7 @@ NEVER = 1 << 60
 # Characters of text encoded together, and encoded pieces of text kept for later texts: what
 # bounds the memory of a task.
 BATCH_CHARS = 2_000_000
-KEPT_PIECES = 400_000
+KEPT_PIECES = 700_000
 
 
 def _byte_of_sign() -> dict[str, int]:
