@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .operators.merge import insert_new_only
-from .plans import analytics, forecast, history, load, quality, refresh, reports, staging, star
+from .plans import analytics, forecast, history, load, persons, quality, refresh, replenishment, reports, staging, star, totals
 from .schemas import OPERATIONAL_TABLES, WAREHOUSE_TABLES
 from .session import materialize, scratch_path
 from .sources import jdbc
@@ -207,10 +207,15 @@ def delivery_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue per order date over main and accepted late lines, kept by a streaming aggregate."""
+    """Revenue per order date, kept current while main and late order lines arrive as a stream."""
+    return daily_revenue.stream_line_revenue(spark, source_dir, warehouse(spark, source_dir), scratch_path(spark, "daily-revenue"))
+
+
+def sales_totals_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored monthly totals after the late line delivery has extended fact and totals."""
     fork, state = _late_fork(spark, source_dir)
-    late_lines.late_lines_incremental_load(spark, source_dir, fork, state)
-    return daily_revenue.stream_daily_revenue(spark, fork, scratch_path(spark, "daily-revenue"))
+    late_lines.run_late_stream(spark, source_dir, fork, state)
+    return _ordered(totals.sales_totals(fork.table(totals.TOTALS)), "Grain", "Period", "MemberKey")
 
 
 # ---------------------------------------------------------------- histories
@@ -525,6 +530,19 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return analytics.customer_identity_clusters(_customers(spark, source_dir))
 
 
+def customer_master_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One master record per person with the sales of all their customer records."""
+    run = load.fresh_store(spark, "persons").new_run()
+    persons.write_persons(warehouse(spark, source_dir), run)
+    run.publish()
+    return run.store.table(persons.PERSONS)
+
+
+def stock_replenishment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each product's stock will last, and how many units to order."""
+    return replenishment.stock_replenishment_plan(warehouse(spark, source_dir))
+
+
 # ------------------------------------------------------------------ export
 
 EXPORT_SCHEMA = T.StructType(

@@ -30,7 +30,7 @@ from ..schemas import (
 from ..session import scratch_path
 from ..sources.raw import EXTRACTS, delivery_id, read_extract, try_read_extract
 from ..sources.store import MissingTableError, Run, TableStore, Upcoming
-from . import staging, star
+from . import staging, star, totals
 
 log = logging.getLogger(__name__)
 
@@ -169,7 +169,7 @@ def write_warehouse(
     operational: Run | TableStore | Upcoming,
     existing: dict[str, DataFrame] | None,
 ) -> None:
-    """Upsert the five dimensions and rebuild the fact into `run` (not published).
+    """Upsert the five dimensions and rebuild the fact and its totals into `run` (not published).
 
     `operational` supplies the six operational tables; `existing` the current
     dimensions (None for an emptied warehouse).
@@ -204,6 +204,7 @@ def write_warehouse(
         range_by=FACT_CLUSTER,
         sort_within=[FACT_PARTITION, *FACT_CLUSTER],
     )
+    totals.write_totals(run)
     check_star(run.table("DW_FactSales"), dims)
     require_rules(declaration_rules(run, WAREHOUSE_TABLES))
 
@@ -220,7 +221,7 @@ def warehouse_load(spark: SparkSession, store: TableStore) -> DataFrame:
     existing = {name: store.table(name) for name in WAREHOUSE_TABLES if name != "DW_FactSales"}
     run = store.new_run()
     write_warehouse(run, store, existing)
-    counts = run.publish(WAREHOUSE_TABLES)
+    counts = run.publish((*WAREHOUSE_TABLES, totals.TOTALS))
     return audit_frame(spark, counts, WAREHOUSE_TABLES)
 
 
@@ -235,7 +236,7 @@ def full_reload_run(spark: SparkSession, source_dir: str, store: TableStore) ->
     # are built while the staged tables are validated and the invoices derived.
     write_operational(spark, source_dir, run, then=dimension_builders(run, {}))
     write_warehouse(run, run, None)
-    counts = run.publish(OPERATIONAL_TABLES + WAREHOUSE_TABLES)
+    counts = run.publish((*OPERATIONAL_TABLES, *WAREHOUSE_TABLES, totals.TOTALS))
     return audit_frame(spark, counts, OPERATIONAL_TABLES + WAREHOUSE_TABLES)
 
 

@@ -3,7 +3,7 @@
 Every report takes `w`, anything with ``table(name) -> DataFrame`` and
 ``rows(name) -> int`` (a `TableStore`), and returns a lazy DataFrame.
 
-Plan shape: the fact is first aggregated per surrogate key (a partial, map-side
+Plan shape: reports that need monthly totals only read those. Else the fact is first aggregated per surrogate key (a partial, map-side
 aggregate, so a hot customer or product collapses inside each task), then joined
 to the dimension, then re-aggregated by the dimension attribute. A dimension is
 broadcast only when its published row count proves it fits; windows run over
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import div_half_up, growth_percent, percent_half_up
 from ..operators.joins import hot_keys, lookup_join, sized_broadcast
+from .totals import TOTALS
 
 SUM = "decimal(28,2)"
 DIFF = "decimal(29,2)"
@@ -90,6 +91,28 @@ CUSTOMER = ("CustomerKey", "DW_DimCustomer")
 LOCATION = ("LocationKey", "DW_DimLocation")
 
 
+# Some reports need no more than the stored monthly totals, which are far smaller than the fact.
+def _total_sums() -> list[Column]:
+    return [
+        F.sum("Lines").cast("bigint").alias("_lines"),
+        F.sum("Units").cast("bigint").alias("_units"),
+        F.sum("Revenue").cast(SUM).alias("_amount"),
+    ]
+
+
+def _totals(w: Tables, grain: str) -> DataFrame:
+    return w.table(TOTALS).where(F.col("Grain") == grain)
+
+
+def totals_by(w: Tables, grain: str, key: tuple[str, str], group_by: list[str]) -> DataFrame:
+    """Lines, units and sales per `group_by`, attributes of the dimension of `grain`, from the stored totals."""
+    column, dim = key
+    per_key = _totals(w, grain).groupBy(F.col("MemberKey").alias(column)).agg(
+        F.sum("Lines").alias("Lines"), F.sum("Units").alias("Units"), F.sum("Revenue").alias("Revenue")
+    )
+    return per_key.join(_dim(w, dim, column, *group_by), column).groupBy(*group_by).agg(*_total_sums())
+
+
 # ------------------------------------------------------------ operational queries
 
 
@@ -135,7 +158,7 @@ def invoice_listing(w: Tables) -> DataFrame:
 
 def total_sales(w: Tables) -> DataFrame:
     """Sum of SalesAmount over the whole fact; NULL when it is empty."""
-    return w.table(FACT).agg(F.sum("SalesAmount").cast(SUM).alias("TotalVentasGlobal"))
+    return _totals(w, "day").agg(F.sum("Revenue").cast(SUM).alias("TotalVentasGlobal"))
 
 
 def avg_sale_per_line(w: Tables) -> DataFrame:
@@ -162,7 +185,8 @@ def sales_by_day(w: Tables) -> DataFrame:
 
 def sales_by_month(w: Tables) -> DataFrame:
     """Lines and sales per (Year, Month) that has sales."""
-    m = measures_by(w, [DATE], ["Year", "Month"])
+    year = F.floor(F.col("Period") / 100).cast("int").alias("Year")
+    m = _totals(w, "day").groupBy(year, (F.col("Period") % 100).alias("Month")).agg(*_total_sums())
     return m.select(
         "Year", "Month", F.col("_lines").alias("TotalTransacciones"), F.col("_amount").alias("TotalVentas")
     ).orderBy("Year", "Month")
@@ -237,7 +261,7 @@ def quarter_over_quarter(w: Tables) -> DataFrame:
 
 def sales_by_location(w: Tables) -> DataFrame:
     """Units and revenue per (Country, Region, City); missing parts labelled after grouping."""
-    m = measures_by(w, [LOCATION], ["Country", "Region", "City"])
+    m = totals_by(w, "location", LOCATION, ["Country", "Region", "City"])
     out = m.select(
         F.coalesce("Country", F.lit("SinPais")).alias("Country"),
         F.coalesce("Region", F.lit("SinRegion")).alias("Region"),
@@ -268,7 +292,7 @@ def region_performance(w: Tables) -> DataFrame:
 
 def revenue_by_product(w: Tables) -> DataFrame:
     """Revenue per product name, highest first."""
-    m = measures_by(w, [PRODUCT], ["ProductName"])
+    m = totals_by(w, "product", PRODUCT, ["ProductName"])
     return m.select("ProductName", F.col("_amount").alias("IngresoTotal")).orderBy(F.desc("IngresoTotal"), "ProductName")
 
 
