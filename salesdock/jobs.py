@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .operators.merge import insert_new_only
-from .plans import analytics, forecast, history, load, persons, quality, refresh, replenishment, reports, staging, star, totals
+from .plans import analytics, forecast, history, load, persons, quality, quarantine, refresh, replenishment, reports, staging, star, totals
 from .schemas import OPERATIONAL_TABLES, WAREHOUSE_TABLES
 from .session import materialize, scratch_path
 from .sources import jdbc
@@ -114,6 +114,11 @@ def full_reload_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return load.full_reload_run(spark, source_dir, load.fresh_store(spark, "full-reload"))
 
 
+def quarantine_load_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load what is good of every extract, late lines included, and set the rest aside; rows per outcome."""
+    return quarantine.quarantine_load(spark, source_dir, load.fresh_store(spark, "quarantine-load"))
+
+
 # ------------------------------------------------------------------ star schema
 
 

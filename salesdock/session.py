@@ -64,8 +64,14 @@ def materialize(df: DataFrame, purpose: str, made: list[str] | None = None) -> D
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in `folder`."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+
 def discard(spark: SparkSession, made: list[str]) -> None:
-    """Delete the tables that `materialize` listed in `made`, once nothing reads them any more."""
+    """Delete the folders that this job wrote and listed in `made`, once nothing reads them any more."""
     while made:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made.pop())
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -10,6 +10,7 @@ Layout under the store root::
 
     runs/<run id>/<TableName>/part-*.parquet
     _published/part-*.parquet      (manifest: PublishID, RunID, TableName, Path, RowCount)
+    _forks/part-*.parquet          (roots of the stores that share its tables)
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+FORK_SCHEMA = "Root string"
+
 # A table version appended to an earlier one lists its folders on separate lines.
 PATH_SEPARATOR = "\n"
 
@@ -81,13 +84,19 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._current: dict[str, PublishedTable] | None = None
+        # Folders written through this object.
+        self.made: list[str] = []
 
     @property
     def manifest_path(self) -> str:
         return self.root + "/_published"
 
-    def new_run(self) -> Run:
-        return Run(self, _new_id())
+    @property
+    def forks_path(self) -> str:
+        return self.root + "/_forks"
+
+    def new_run(self, kind: str = "") -> Run:
+        return Run(self, kind + _new_id())
 
     def current(self) -> dict[str, PublishedTable]:
         """The latest published version of every table."""
@@ -138,10 +147,37 @@ class TableStore:
         is later published in either store is invisible to the other.
         """
         other = TableStore(self.spark, root)
+        # Listed before its tables are chosen, so that none of them is removed meanwhile.
+        self.spark.createDataFrame([(other.root,)], FORK_SCHEMA).coalesce(1).write.mode("append").parquet(self.forks_path)
         entries = [(t.name, t.path, t.rows, t.schema) for t in self.current().values()]
         other._publish(f"fork-{_new_id()}", entries)
         return other
 
+    def forks(self) -> list[TableStore]:
+        """The stores that were forked from this one."""
+        try:
+            listed = self.spark.read.schema(FORK_SCHEMA).parquet(self.forks_path).collect()
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return []
+        return [TableStore(self.spark, r.Root) for r in listed]
+
+    def needed_folders(self) -> set[str] | None:
+        """The folders of all tables published here or in a fork; None while a fork has not been published yet."""
+        needed = {folder for t in self.current().values() for folder in t.path.split(PATH_SEPARATOR)}
+        for fork in self.forks():
+            more = fork.needed_folders() if fork.current() else None
+            if more is None:
+                return None
+            needed |= more
+        return needed
+
+    def unused_folders(self) -> list[str]:
+        """The folders written through this object that no published table needs."""
+        needed = self.needed_folders()
+        return [] if needed is None else [folder for folder in self.made if folder not in needed]
+
     def _publish(self, run_id: str, entries: list[tuple[str, str, int, str]]) -> None:
         if not entries:
             return
@@ -177,6 +213,7 @@ class Run:
         covers a narrow key range; `sort_within` orders rows inside each file.
         """
         path = f"{self.path}/{name}"
+        self.store.made.append(path)
         if range_by:
             df = df.repartitionByRange(*range_by)
         if sort_within:

@@ -84,7 +84,7 @@ def test_row_counts(spark, built):
     assert counts == {
         "Customers": 4, "Products": 4, "Orders": 5, "OrderDetails": 7, "Invoices": 4, "DataSources": 3,
         "DW_DimDate": 5, "DW_DimCustomer": 4, "DW_DimProduct": 4, "DW_DimLocation": 4, "DW_DimSource": 3,
-        "DW_FactSales": 6,
+        "DW_FactSales": 6, "SalesTotals": 18,
     }
 
 

@@ -63,7 +63,7 @@ def test_fact_is_aggregated_per_key_before_the_shuffle_and_scan_is_pruned(spark,
 def test_total_sales_reads_one_column(spark, extracts):
     text = plan(jobs.total_sales(spark, extracts))
     read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
-    assert read == ["ReadSchema: struct<SalesAmount:decimal(18,2)>"]
+    assert read == ["ReadSchema: struct<Revenue:decimal(28,2)>"]
 
 
 def test_latest_year_prunes_fact_partitions(spark, extracts):
