@@ -5,6 +5,9 @@
     python -m salesdock warehouse  --store DIR
     python -m salesdock refresh    --source DIR --store DIR
     python -m salesdock late-lines --source DIR --store DIR --state DIR
+    python -m salesdock quarantine --source DIR --store DIR
+    python -m salesdock land-csv   --source DIR --store DIR
+    python -m salesdock maintain   --store DIR
     python -m salesdock report NAME --store DIR --out DIR
 
 `--source` is the folder of raw extracts, `--store` the root of the published
@@ -19,11 +22,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from .plans import analytics, load, quality, refresh, reports
+from .plans import analytics, load, maintenance, quality, quarantine, refresh, replenishment, reports
 from .sources.store import TableStore
 from .streaming import late_lines
 
-REPORT_MODULES = (reports, quality, analytics)
+REPORT_MODULES = (reports, quality, analytics, replenishment)
 
 
 def _report(name: str):
@@ -37,14 +40,15 @@ def _report(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="salesdock", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
-    for command in ("reload", "operational", "refresh", "late-lines"):
+    for command in ("reload", "operational", "refresh", "late-lines", "quarantine", "land-csv"):
         p = sub.add_parser(command)
         p.add_argument("--source", required=True)
         p.add_argument("--store", required=True)
         if command == "late-lines":
             p.add_argument("--state", required=True)
-    p = sub.add_parser("warehouse")
-    p.add_argument("--store", required=True)
+    for command in ("warehouse", "maintain"):
+        p = sub.add_parser(command)
+        p.add_argument("--store", required=True)
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("--store", required=True)
@@ -61,6 +65,12 @@ def main(argv: list[str] | None = None) -> None:
         result = load.warehouse_load(spark, store)
     elif args.command == "refresh":
         result = refresh.delivery_refresh(spark, args.source, store)
+    elif args.command == "quarantine":
+        result = quarantine.quarantine_load(spark, args.source, store)
+    elif args.command == "land-csv":
+        result = quarantine.csv_landing_load(spark, args.source, store)
+    elif args.command == "maintain":
+        result = maintenance.maintain(store)
     elif args.command == "late-lines":
         outcomes = late_lines.late_lines_incremental_load(spark, args.source, store, args.state)
         result = outcomes.groupBy("Outcome").count()
