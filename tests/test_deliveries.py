@@ -12,7 +12,7 @@ from salesdock.session import scratch_path
 from salesdock.sources.raw import read_extract
 from salesdock.sources.store import TableStore
 from salesdock.streaming.daily_revenue import stream_daily_revenue
-from salesdock.streaming.late_lines import late_lines_incremental_load
+from salesdock.streaming.late_lines import BATCH_PREFIX, late_lines_incremental_load
 
 EXTRACTS = ("shoppers", "products", "order_headers", "order_details", "source_registry", "late_order_details", "shopper_updates", "product_updates")
 
@@ -90,3 +90,20 @@ def test_late_lines_after_a_second_delivery_and_after_a_reload(spark, delivery):
     assert store.table("OrderDetails").count() == before
     late_lines_incremental_load(spark, delivery, store, state)
     assert store.table("OrderDetails").count() == before + 1
+
+
+def in_files(spark, delivery, name, files=6):
+    """The extract `name` of a delivery, dealt over several files."""
+    rows = spark.read.parquet(f"{delivery}/{name}.parquet")
+    rows.repartition(files).write.parquet(f"{delivery}/{name}_files")
+    os.rename(f"{delivery}/{name}.parquet", f"{delivery}/{name}_whole")
+    os.rename(f"{delivery}/{name}_files", f"{delivery}/{name}.parquet")
+
+
+def test_a_delivery_of_many_small_files_is_loaded_in_one_batch(spark, delivery):
+    store = load.built_warehouse(spark, delivery).fork(scratch_path(spark, "test"))
+    rows = read_extract(spark, delivery, "late_order_details").count()
+    in_files(spark, delivery, "late_order_details")
+    outcomes = late_lines_incremental_load(spark, delivery, store, scratch_path(spark, "test-state"))
+    assert outcomes.count() == rows
+    assert len([name for name in store.current() if name.startswith(BATCH_PREFIX)]) == 1
