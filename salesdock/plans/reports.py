@@ -123,23 +123,24 @@ def sales_detail(w: Tables) -> DataFrame:
     orders = w.table("Orders").select("OrderID", "CustomerID", "OrderDate", "Status")
     customers = w.table("Customers").select("CustomerID", "FirstName", "LastName")
     products = w.table("Products").select("ProductID", "ProductName")
-    joined = lines.join(orders, "OrderID")
-    joined = lookup_join(
-        joined,
+    # Customers are attached to the orders and products to the narrow lines, so that names travel once.
+    named = lookup_join(
+        orders,
         customers,
         "CustomerID",
         small_rows=w.rows("Customers"),
-        hot=hot_keys(w.table("Orders"), "CustomerID", w.rows("Orders")),
-        spread_by=["OrderDetailID"],
+        hot=hot_keys(orders, "CustomerID", w.rows("Orders")),
+        spread_by=["OrderID"],
     )
-    joined = lookup_join(
-        joined,
+    lines = lookup_join(
+        lines,
         products,
         "ProductID",
         small_rows=w.rows("Products"),
         hot=hot_keys(details, "ProductID", w.rows("OrderDetails")),
         spread_by=["OrderDetailID"],
     )
+    joined = lines.join(named, "OrderID")
     return joined.select(
         "OrderID", "FirstName", "LastName", "ProductName", "Quantity", "TotalPrice", "OrderDate", "Status"
     )

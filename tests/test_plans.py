@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -80,3 +81,16 @@ def test_dimensions_are_broadcast_only_when_small(spark, extracts):
         assert "BroadcastHashJoin" not in text
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_names_do_not_travel_with_the_lines(spark, extracts):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    jobs.warehouse(spark, extracts)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(jobs.sales_detail(spark, extracts))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert moved
+    assert not [columns for columns in moved if "FirstName" in columns and "Quantity" in columns]
