@@ -143,8 +143,8 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales fact in its published columns."""
-    return _ordered(load.fact_columns(warehouse(spark, source_dir).table("DW_FactSales")), "FactSalesKey")
+    """The sales fact in its published columns, in no order."""
+    return load.fact_columns(warehouse(spark, source_dir).table("DW_FactSales"))
 
 
 # ------------------------------------------------------------------ merges

@@ -83,7 +83,7 @@ def test_dimensions_are_broadcast_only_when_small(spark, extracts):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("name", ["clean_order_details"])
+@pytest.mark.parametrize("name", ["clean_order_details", "fact_sales"])
 def test_whole_tables_are_read_without_moving_their_rows(spark, extracts, name):
     assert "Exchange" not in plan(getattr(jobs, name)(spark, extracts))
 
