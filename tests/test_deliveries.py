@@ -11,7 +11,7 @@ from salesdock.plans import load
 from salesdock.session import scratch_path
 from salesdock.sources.raw import read_extract
 from salesdock.sources.store import TableStore
-from salesdock.streaming.daily_revenue import stream_daily_revenue
+from salesdock.streaming.daily_revenue import ADDED, stream_daily_revenue, stream_line_revenue
 from salesdock.streaming.late_lines import BATCH_PREFIX, late_lines_incremental_load
 
 EXTRACTS = ("shoppers", "products", "order_headers", "order_details", "source_registry", "late_order_details", "shopper_updates", "product_updates")
@@ -107,3 +107,12 @@ def test_a_delivery_of_many_small_files_is_loaded_in_one_batch(spark, delivery):
     outcomes = late_lines_incremental_load(spark, delivery, store, scratch_path(spark, "test-state"))
     assert outcomes.count() == rows
     assert len([name for name in store.current() if name.startswith(BATCH_PREFIX)]) == 1
+
+
+def test_lines_in_many_small_files_are_streamed_in_one_batch(spark, delivery):
+    store, state = load.built_warehouse(spark, delivery), scratch_path(spark, "test-days")
+    whole = stream_line_revenue(spark, delivery, store, scratch_path(spark, "test-days")).collect()
+    in_files(spark, delivery, "order_details")
+    assert stream_line_revenue(spark, delivery, store, state).collect() == whole
+    # A late extract of the same delivery comes with the main one.
+    assert TableStore(spark, f"{state}/results").table(ADDED).select("BatchID").distinct().count() == 1
