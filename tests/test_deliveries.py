@@ -7,12 +7,12 @@ import tempfile
 import pytest
 
 from salesdock import jobs
-from salesdock.plans import load
+from salesdock.plans import load, star
 from salesdock.session import scratch_path
 from salesdock.sources.raw import read_extract
 from salesdock.sources.store import TableStore
 from salesdock.streaming.daily_revenue import ADDED, stream_daily_revenue, stream_line_revenue
-from salesdock.streaming.late_lines import BATCH_PREFIX, late_lines_incremental_load
+from salesdock.streaming.late_lines import BATCH_PREFIX, keep_line_texts, late_lines_incremental_load, load_batch, outcomes_name
 
 EXTRACTS = ("shoppers", "products", "order_headers", "order_details", "source_registry", "late_order_details", "shopper_updates", "product_updates")
 
@@ -116,3 +116,19 @@ def test_lines_in_many_small_files_are_streamed_in_one_batch(spark, delivery):
     assert stream_line_revenue(spark, delivery, store, state).collect() == whole
     # A late extract of the same delivery comes with the main one.
     assert TableStore(spark, f"{state}/results").table(ADDED).select("BatchID").distinct().count() == 1
+
+
+def test_late_sales_read_the_orders_of_their_own_lines_only(spark, delivery, monkeypatch):
+    store = load.built_warehouse(spark, delivery).fork(scratch_path(spark, "test"))
+    orders, build = [], star.fact_sales
+
+    def watch(inputs, **options):
+        orders.append((inputs.orders.count(), inputs.lines.select("OrderID").distinct().count()))
+        return build(inputs, **options)
+
+    monkeypatch.setattr(star, "fact_sales", watch)
+    keep_line_texts(store, delivery)
+    lines = read_extract(spark, delivery, "late_order_details")
+    load_batch(store, outcomes_name(store, "test"), lines.where("OrderID % 10 = 3"))
+    (read, needed), = orders
+    assert 0 < read == needed < store.rows("Orders")
