@@ -7,12 +7,12 @@ import tempfile
 import pytest
 
 from salesdock import jobs
-from salesdock.plans import load, star
+from salesdock.plans import load, star, totals
 from salesdock.session import scratch_path
 from salesdock.sources.raw import read_extract
-from salesdock.sources.store import TableStore
+from salesdock.sources.store import PATH_SEPARATOR, TableStore
 from salesdock.streaming.daily_revenue import ADDED, stream_daily_revenue, stream_line_revenue
-from salesdock.streaming.late_lines import BATCH_PREFIX, keep_line_texts, late_lines_incremental_load, load_batch, outcomes_name
+from salesdock.streaming.late_lines import BATCH_PREFIX, keep_line_texts, late_lines_incremental_load, load_batch, outcomes_name, run_late_stream
 
 EXTRACTS = ("shoppers", "products", "order_headers", "order_details", "source_registry", "late_order_details", "shopper_updates", "product_updates")
 
@@ -132,3 +132,10 @@ def test_late_sales_read_the_orders_of_their_own_lines_only(spark, delivery, mon
     load_batch(store, outcomes_name(store, "test"), lines.where("OrderID % 10 = 3"))
     (read, needed), = orders
     assert 0 < read == needed < store.rows("Orders")
+
+
+def test_totals_grow_by_one_part_per_delivery_however_many_its_files(spark, delivery):
+    store = load.built_warehouse(spark, delivery).fork(scratch_path(spark, "test"))
+    in_files(spark, delivery, "late_order_details")
+    run_late_stream(spark, delivery, store, scratch_path(spark, "test-state"))
+    assert len(store.current()[totals.TOTALS].path.split(PATH_SEPARATOR)) == 2
