@@ -1,6 +1,7 @@
 """Deliveries that are replaced, repeated, late, badly keyed, or bad in one file only."""
 
 import os
+import re
 import shutil
 import tempfile
 
@@ -139,3 +140,10 @@ def test_totals_grow_by_one_part_per_delivery_however_many_its_files(spark, deli
     in_files(spark, delivery, "late_order_details")
     run_late_stream(spark, delivery, store, scratch_path(spark, "test-state"))
     assert len(store.current()[totals.TOTALS].path.split(PATH_SEPARATOR)) == 2
+
+
+def test_the_summary_of_a_delivery_reads_one_table_of_outcomes(spark, delivery):
+    in_files(spark, delivery, "late_order_details")
+    summary = jobs.late_line_outcome_summary(spark, delivery)
+    assert len({re.search(f"/({BATCH_PREFIX}[^/]*)/", file)[1] for file in summary.inputFiles()}) == 1
+    assert sum(r.Lines for r in summary.collect()) == read_extract(spark, delivery, "late_order_details").count()
