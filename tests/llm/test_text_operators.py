@@ -113,6 +113,22 @@ def test_scores_depend_on_two_words_before(spark):
     assert scores[19] > scores[18] + 0.5
 
 
+def test_scoring_exchanges_little_more_than_the_text(spark):
+    # Made-up texts of words that are frequent as in a language.
+    words = np.random.default_rng(5).zipf(1.3, (2000, 150)) % 50000
+    texts = [" ".join(f"w{w}" for w in row) for row in words.tolist()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folders = [f.getPath() for f in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def exchanged():
+        files = [os.path.join(at, f) for folder in folders for at, _, names in os.walk(folder) for f in names]
+        return {f: os.path.getsize(f) for f in files if f.endswith(".data")}
+
+    before = exchanged()
+    ngrams.score_texts(docs, docs.doc_id % 5 != 0).write.format("noop").mode("overwrite").save()
+    assert 0 < sum(size for f, size in exchanged().items() if f not in before) < 3 * sum(map(len, texts))
+
+
 def test_language_model_of_odd_tables(spark):
     schema = "doc_id long, text string, block long, learned boolean"
     docs = spark.createDataFrame([(1, None, 5, None), (None, "x y", 6, True), (3, "", None, True)], schema)
