@@ -274,7 +274,10 @@ def fact_sales(inp: StarInputs, first_key: int = 1) -> DataFrame:
         F.col("TotalPrice").cast("decimal(18,2)").alias("SalesAmount"),
     )
     fact = apply_defaults(fact, {"TransactionCount": 1})
-    numbered = assign_surrogate_keys(fact, "FactSalesKey", ["OrderDetailID"], start=first_key)
+    # Lines are numbered without gaps, so the range of their numbers deals the sales evenly.
+    ids = inp.lines.agg(F.min("OrderDetailID").alias("low"), F.max("OrderDetailID").alias("high")).first()
+    between = None if ids.low is None else (ids.low, ids.high)
+    numbered = assign_surrogate_keys(fact, "FactSalesKey", ["OrderDetailID"], start=first_key, between=between)
     return numbered.select([f.name for f in WAREHOUSE_SCHEMAS["DW_FactSales"].fields])
 
 

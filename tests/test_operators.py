@@ -22,6 +22,20 @@ def test_surrogate_keys_are_consecutive_in_order_whatever_the_partitioning(spark
     assert [(r["k"], r["s"], r["v"]) for r in got] == expected
 
 
+def test_surrogate_keys_of_a_known_range_read_the_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(10, 1000).where("id % 3 > 0").repartition(5).mapInArrow(count, "id long")
+    keyed = assign_surrogate_keys(rows, "key", ["id"], start=5, between=(10, 999)).collect()
+    assert [r.key for r in sorted(keyed, key=lambda r: r.id)] == list(range(5, 5 + len(keyed)))
+    assert read.value == len(keyed) == 660
+
+
 def test_surrogate_keys_on_empty_input(spark):
     df = spark.createDataFrame([], "k int")
     assert assign_surrogate_keys(df, "id", ["k"]).collect() == []
