@@ -18,6 +18,10 @@ from .text import trim_space
 # 'free' do not match.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
+# Amounts and whole numbers in their usual spelling, which need no clean-up before they are read.
+PLAIN_AMOUNT = r"^-?[0-9]{1,12}([.][0-9]{1,2})?\z"
+PLAIN_WHOLE = r"^[0-9]{1,9}\z"
+
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 
@@ -33,20 +37,22 @@ def parse_money(c: str | Column, precision: int = 18, scale: int = 2) -> Column:
     The value is rounded half-up to `scale` places; a value too large for the type
     is NULL.
     """
-    stripped = trim_space(F.regexp_replace(_col(c), "[$,]", ""))
-    return F.when(stripped.rlike(NUMBER_PATTERN), stripped.try_cast(f"decimal({precision},{scale})"))
+    text, amount = _col(c), f"decimal({precision},{scale})"
+    stripped = trim_space(F.translate(text, "$,", ""))
+    return F.when(text.rlike(PLAIN_AMOUNT), text.try_cast(amount)).when(stripped.rlike(NUMBER_PATTERN), stripped.try_cast(amount))
 
 
 def parse_whole_int(c: str | Column) -> Column:
     """Text holding a whole number within the int range to int ('2.0' is 2), else NULL."""
-    text = trim_space(_col(c))
+    raw = _col(c)
+    text = trim_space(raw)
     as_decimal = text.try_cast("decimal(38,18)")
     whole = (
         text.rlike(NUMBER_PATTERN)
         & (as_decimal == F.floor(as_decimal))
         & as_decimal.between(INT_MIN, INT_MAX)
     )
-    return F.when(whole, as_decimal.cast("int"))
+    return F.when(raw.rlike(PLAIN_WHOLE), raw.try_cast("int")).when(whole, as_decimal.cast("int"))
 
 
 def _as_integer_units(c: Column, scale: int) -> Column:

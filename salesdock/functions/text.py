@@ -46,6 +46,10 @@ WHITESPACE = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Text that begins and ends with a visible ASCII character has nothing to trim. Testing that costs
+# much less than trimming by a list of characters.
+TRIMMED = r"(?s)^[!-~](.*[!-~])?\z"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -64,7 +68,11 @@ def clean_text(c: str | Column) -> Column:
     """
     raw = _col(c)
     trimmed = trim_space(raw)
-    return F.when(~raw.isin(*MISSING_TOKENS), F.when(~trimmed.isin(*BLANK_AFTER_TRIM), trimmed))
+    return (
+        F.when(raw.isin(*MISSING_TOKENS), None)
+        .when(raw.rlike(TRIMMED), raw)
+        .otherwise(F.when(~trimmed.isin(*BLANK_AFTER_TRIM), trimmed))
+    )
 
 
 def _sql_string(value: str) -> str:
@@ -78,4 +86,7 @@ def clean_text_named(name: str) -> Column:
     tokens = ", ".join(_sql_string(t) for t in MISSING_TOKENS)
     trimmed = f"btrim({col}, {_sql_string(WHITESPACE)})"
     blanks = ", ".join(_sql_string(t) for t in BLANK_AFTER_TRIM)
-    return F.expr(f"CASE WHEN NOT ({col} IN ({tokens})) THEN CASE WHEN NOT ({trimmed} IN ({blanks})) THEN {trimmed} END END")
+    return F.expr(
+        f"CASE WHEN {col} IN ({tokens}) THEN NULL WHEN {col} RLIKE {_sql_string(TRIMMED)} THEN {col} "
+        f"WHEN NOT ({trimmed} IN ({blanks})) THEN {trimmed} END"
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesdock.functions.dates import date_key, iso_week, month_name, parse_date
 from salesdock.functions.numbers import div_half_up, parse_money, parse_whole_int
-from salesdock.functions.text import clean_text
+from salesdock.functions.text import clean_text, clean_text_named
 
 
 def _one_col(spark, values, expr, typ="string"):
@@ -90,3 +90,16 @@ def test_div_half_up_ties_round_away_from_zero(spark):
     df = spark.createDataFrame([(Decimal("0.05"), 100), (Decimal("-0.05"), 100), (Decimal("2.675"), 1)], "n decimal(28,3), d bigint")
     got = [str(r[0]) for r in df.select(div_half_up(F.col("n"), F.col("d"), scale=3, input_scale=3)).collect()]
     assert got == ["0.001", "-0.001", "2.675"]
+
+
+def test_plain_values_read_as_any_other(spark):
+    """Values in their usual spelling take a short way, which a character to trim or to drop must leave."""
+    amounts = ["802.78", "-25", "25\n", "7.5\x85", "$9.99", "007.10", "123456789012.34", "1234567890123.4", "5.", "5\x01", None]
+    expected = ["802.78", "-25.00", "25.00", "7.50", "9.99", "7.10", "123456789012.34", "1234567890123.40", "5.00", None, None]
+    assert [None if g is None else str(g) for g in _one_col(spark, amounts, parse_money)] == expected
+    numbers = ["7", "007", "7\n", "7\x85", "+7", "7\x01", "999999999", "2147483647", "2147483648"]
+    assert _one_col(spark, numbers, parse_whole_int) == [7, 7, 7, 7, 7, None, 999999999, 2147483647, None]
+    texts = ["a\nb", "é", "\x01a", "a\n", "Ana ", "-", "None", "nan", "nan\t", " "]
+    named = spark.createDataFrame([(v,) for v in texts], "v string").select(clean_text_named("v"))
+    assert [r[0] for r in named.collect()] == ["a\nb", "é", "\x01a", "a", "Ana", "-", None, None, None, None]
+    assert _one_col(spark, texts, clean_text) == [r[0] for r in named.collect()]
