@@ -181,7 +181,7 @@ def try_read_extract(
     return None if records is None else conform_columns(sound_records(records), schema, base + ".csv")
 
 
-# A scan split into fewer parts than this (and than the cores) is re-chunked. Such
+# A scan split into fewer parts than half of this (and of the cores) is re-chunked. Such
 # an input is small or unsplittable, so copying it is cheap next to the parallel
 # cleaning it buys; a large, well-split input is never copied.
 COARSE_SCAN_PARTITIONS = 64
@@ -210,12 +210,12 @@ def spread(df: DataFrame) -> DataFrame:
     multi-line CSV) would otherwise be cleaned by a single task: even after a
     repartition, the optimizer pushes the cleaning filters down into that one scan
     task. So such an extract is written once, in up to `COARSE_SCAN_PARTITIONS`
-    files, to the shared scratch folder and read from there. A scan already split
-    that finely, as for a folder of many files or a large splittable file, is used
-    as it is.
+    files, to the shared scratch folder and read from there. A scan that keeps half of
+    the cores busy, as for a folder of many files or a large splittable file, is used
+    as it is: a copy would cost more than it saves.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= min(cores, COARSE_SCAN_PARTITIONS):
+    if 2 * df.rdd.getNumPartitions() >= min(cores, COARSE_SCAN_PARTITIONS):
         return df
     return materialize(df.repartition(min(cores, COARSE_SCAN_PARTITIONS)), "extracts")
 

@@ -9,6 +9,7 @@ from salesdock.operators.components import connected_components
 from salesdock.operators.joins import hot_keys, lookup_join
 from salesdock.operators.keys import assign_surrogate_keys
 from salesdock.operators.merge import first_per_key, insert_new_only, upsert_with_surrogate
+from salesdock.sources.raw import spread
 
 
 def test_surrogate_keys_are_consecutive_in_order_whatever_the_partitioning(spark):
@@ -139,3 +140,10 @@ def test_connected_components_of_a_long_chain_take_few_rounds(spark, monkeypatch
     got = connected_components(spark.range(n + 2), "id", edges).collect()
     assert {r.id: r.component for r in got} == {i: 0 for i in range(n + 1)} | {n + 1: n + 1}
     assert len(rounds) <= 12
+
+
+def test_scan_that_keeps_half_of_the_cores_busy_is_not_copied(spark):
+    cores = spark.sparkContext.defaultParallelism
+    half = spark.range(0, 100, 1, cores // 2)
+    assert spread(half) is half
+    assert spread(spark.range(0, 100, 1, 1)).inputFiles()
