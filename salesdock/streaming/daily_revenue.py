@@ -29,8 +29,11 @@ from .late_lines import LINE_TEXT, ROLE, line_stream
 
 RESULT = "DailyRevenue"
 ADDED, ADDED_SCHEMA = "AddedRevenue", "BatchID bigint, FullDate date, Lines bigint, Revenue decimal(28,2)"
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The lines seen so far lie on disk. Counting them would read each one again before it is written.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def fact_stream(spark: SparkSession, folders: list[str]) -> DataFrame:
@@ -110,8 +113,9 @@ def stream_line_revenue(spark: SparkSession, source_dir: str, w: TableStore, sta
     if stream is not None:
         counted = (parse_whole_int("Quantity") > 0) & (parse_money("TotalPrice") >= 0)
         lines = clean_text_columns(stream.select(LINE_TEXT)).where(counted).dropDuplicates()
-        before = spark.conf.get(STATE_STORE_CONF)
-        spark.conf.set(STATE_STORE_CONF, DISK_STATE_STORE)
+        before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, value)
         try:
             query = (
                 lines.writeStream.foreachBatch(add)
@@ -120,7 +124,8 @@ def stream_line_revenue(spark: SparkSession, source_dir: str, w: TableStore, sta
                 .start()
             )
         finally:
-            spark.conf.set(STATE_STORE_CONF, before)
+            for name, value in before.items():
+                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
         query.awaitTermination()
     added = results.table(ADDED) if results.has(ADDED) else spark.createDataFrame([], ADDED_SCHEMA)
     return added.groupBy("FullDate").agg(
