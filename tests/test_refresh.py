@@ -119,6 +119,23 @@ def test_late_lines_read_the_texts_of_their_own_orders_only(spark, delivery, loa
     assert 2 <= found.count() < texts.count()
 
 
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_loaded_texts_are_compared_without_sorting_or_dealing_them_first(spark, broadcast):
+    columns = "OrderID bigint, ProductID bigint, Quantity string, TotalPrice string"
+    main = spark.createDataFrame([(1, 1, " 2", "5.0"), (1, 1, "2", "5.0"), (1, 2, "2", "5.0"), (2, 1, None, "5.0")], columns)
+    texts = late_lines.line_texts(main)
+    assert "Exchange" not in texts._jdf.queryExecution().executedPlan().toString()
+    late = spark.createDataFrame([(1, 1, "2", "5.0"), (1, 1, "2", "5.0"), (1, 2, "2", "5.00"), (2, 1, None, "5.0")], columns)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        copies = late_lines.loaded_copies(texts, late, late.count())
+        assert "SortMergeJoin" not in copies._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in copies.collect()] == [(1, 1, "2", "5.0")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 LINES = "OrderID,ProductID,Quantity,TotalPrice\n"
 
 
