@@ -38,6 +38,19 @@ def test_totals_follow_a_delivery_of_late_lines(spark, extracts):
     assert after == [tuple(r) for r in jobs.sales_totals_refresh(spark, extracts).collect()]
 
 
+def test_totals_are_written_where_they_were_summed(spark, extracts, monkeypatch):
+    store = jobs.warehouse(spark, extracts).fork(scratch_path(spark, "test-totals"))
+    run = store.new_run()
+    run.written["DW_FactSales"] = tuple(getattr(store.current()["DW_FactSales"], part) for part in ("path", "rows", "schema"))
+
+    def deal(*_):
+        raise AssertionError("the totals were dealt anew")
+
+    monkeypatch.setattr(type(store.table("DW_FactSales")), "repartitionByRange", deal)
+    totals.write_totals(run)
+    assert found(run.table(totals.TOTALS)) == found(store.table(totals.TOTALS))
+
+
 def test_reports_from_totals_do_not_read_the_fact(spark, extracts):
     store = jobs.warehouse(spark, extracts)
     for report in (reports.total_sales, reports.sales_by_month, reports.revenue_by_product, reports.sales_by_location):
