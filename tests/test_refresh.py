@@ -7,7 +7,7 @@ import pytest
 from test_load_fixture import write_delivery
 
 from salesdock.operators.integrity import DataQualityError
-from salesdock.plans import load, refresh
+from salesdock.plans import load, refresh, star
 from salesdock.session import scratch_path
 from salesdock.sources.raw import EXTRACTS, MissingColumnError, damaged_records, read_csv_records, read_extract, sound_records
 from salesdock.schemas import RAW_SCHEMAS
@@ -82,6 +82,29 @@ def test_a_delivery_changes_all_tables_together(spark, delivery, loaded, tmp_pat
     assert content(store) == after
 
 
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_earlier_sales_are_not_built_from_their_lines_again(spark, delivery, loaded, monkeypatch, broadcast):
+    store, built, build = fork(spark, loaded), [], star.fact_sales
+
+    def watch(inputs, **options):
+        built.append(inputs.lines.count())
+        return build(inputs, **options)
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        with monkeypatch.context() as patch:
+            patch.setattr(star, "fact_sales", watch)
+            refresh.delivery_refresh(spark, delivery, store)
+        assert built == [2]
+        found = sorted(map(tuple, load.fact_columns(store.table("DW_FactSales")).collect()))
+        # A whole rebuild of the star from the same tables gives the same sales.
+        load.warehouse_load(spark, store)
+        assert found == sorted(map(tuple, load.fact_columns(store.table("DW_FactSales")).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_a_repeated_key_publishes_nothing(spark, delivery, loaded, tmp_path):
     folder = str(shutil.copytree(delivery, tmp_path / "bad"))
     write_delivery(folder, {"shopper_updates": HEADER + "1,Ana,Ruiz,,,,\n1,Ana,Roz,,,,\n"})
