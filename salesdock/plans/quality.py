@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import parse_date
 from ..functions.numbers import parse_money, parse_whole_int
@@ -322,22 +323,34 @@ def misread_amounts(raw: DataFrame, table: str, entity: str, amount: str) -> Dat
 # --------------------------------------------------------------- column profile
 
 
-def _column_profile(df: DataFrame, table: str) -> DataFrame:
-    """One row per declared column. Equal values collapse inside each task before the shuffle."""
-    fields = TABLE_SCHEMAS[table].fields
-    pairs = [F.struct(F.lit(f.name).alias("ColumnName"), F.col(f.name).cast("string").alias("value")) for f in fields]
+def _value_counts(df: DataFrame, columns: dict[int, str], kind: str) -> DataFrame:
+    """Rows, NULLs, different values and longest text of `columns` of type `kind`, by their place in the table."""
+    pairs = [F.struct(F.lit(i).alias("place"), F.col(name).cast(kind).alias("value")) for i, name in columns.items()]
     values = df.select(F.explode(F.array(*pairs)).alias("pair")).select("pair.*")
-    counted = values.groupBy("ColumnName", "value").agg(F.count(F.lit(1)).alias("n"))
-    profile = counted.groupBy("ColumnName").agg(
+    counted = values.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy("place").agg(
         F.sum("n").alias("RowCount"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("Nulls"),
         F.count("value").alias("DistinctValues"),
-        F.max(F.length("value")).alias("longest"),
+        (F.max(F.length("value")) if kind == "string" else F.lit(None).cast("int")).alias("longest"),
     )
+
+
+def _column_profile(df: DataFrame, table: str) -> DataFrame:
+    """One row per declared column. Equal values collapse inside each task before the shuffle.
+
+    Columns of one type are counted together, in that type: numbers take much less room than their text.
+    """
+    fields = TABLE_SCHEMAS[table].fields
+    by_type: dict[str, dict[int, str]] = {}
+    for i, f in enumerate(fields):
+        kind = "bigint" if isinstance(f.dataType, T.IntegerType) else f.dataType.simpleString()
+        by_type.setdefault(kind, {})[i] = f.name
+    profile = _union([_value_counts(df, columns, kind) for kind, columns in by_type.items()])
     declared = [(i, f.name, f.name not in OPTIONAL_COLUMNS, TEXT_LIMITS[table].get(f.name)) for i, f in enumerate(fields)]
     columns = df.sparkSession.createDataFrame(declared, "place int, ColumnName string, Required boolean, MaxLength int")
     # An empty table has declared columns too.
-    return columns.join(profile, "ColumnName", "left").select(
+    return columns.join(profile, "place", "left").select(
         F.lit(table).alias("TableName"),
         "ColumnName",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("RowCount", "Nulls", "DistinctValues")],

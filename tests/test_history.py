@@ -2,13 +2,14 @@
 
 import datetime
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesdock import jobs
 from salesdock.operators.integrity import DataQualityError
-from salesdock.plans import history, load
+from salesdock.plans import history, load, quality
 from salesdock.plans.forecast import category_demand_forecast
 from salesdock.plans.quality import misread_amounts
 from salesdock.schemas import OPERATIONAL_TABLES, TABLE_SCHEMAS
@@ -110,3 +111,15 @@ def test_only_a_decimal_comma_is_misread(spark):
     raw = spark.createDataFrame([(i, 1, "1", a) for i, a in enumerate(amounts)], "OrderID long, ProductID long, Quantity string, TotalPrice string")
     found = {r.AmountText: str(r.LikelyAmount) for r in misread_amounts(raw, "lines", "order_details", "TotalPrice").collect()}
     assert found == {"12,50": "12.50", "$7,5": "7.50", "1.234,56": "1234.56", "-1,234,5": "-1234.50"}
+
+
+def test_columns_are_profiled_in_their_own_type(spark):
+    rows = [(1, 7, Decimal(3), "Té"), (2, 7, None, None), (2, 8, None, "tea")]
+    table = spark.createDataFrame(rows, "ProductID bigint, Stock int, Price decimal(18,2), ProductName string").withColumn("Category", F.lit(None).cast("string"))
+    profile = quality._column_profile(table, "Products")
+    assert "as string" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    found = {r.ColumnName: (r.RowCount, r.Nulls, r.DistinctValues, r.LongestText) for r in profile.collect()}
+    assert found == {
+        "ProductID": (3, 0, 2, None), "Stock": (3, 0, 2, None), "Price": (3, 2, 1, None),
+        "ProductName": (3, 1, 2, 3), "Category": (3, 3, 0, None),
+    }
